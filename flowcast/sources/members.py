@@ -19,14 +19,19 @@ CLEAN_COLUMNS = ("cycle", "vpu", "ensemble", "rivid", "time", "qout", "landed_at
 
 
 def with_member_parts(member_flow: DataFrame) -> DataFrame:
-    """Add ``cycle``, ``vpu`` and ``ensemble`` parsed from ``source_file`` (NULL when it does not parse)."""
+    """Add ``cycle``, ``vpu`` and ``ensemble`` parsed from ``source_file`` (NULL when it does not parse).
+
+    One ``rlike`` validates the name and one ``split`` yields its parts; the
+    parse runs before the shuffle so only the compact parsed columns move.
+    """
     f = F.col("source_file")
-    ymd = F.regexp_extract(f, MEMBER_OUTPUT, 1)
+    ok = f.rlike(MEMBER_OUTPUT)
+    parts = F.split(f, "[/_.]")
     return member_flow.withColumns(
         {
-            "cycle": F.when(ymd != "", tag_to_timestamp(ymd, F.regexp_extract(f, MEMBER_OUTPUT, 2))),
-            "vpu": F.regexp_extract(f, MEMBER_OUTPUT, 3).try_cast("int"),
-            "ensemble": F.regexp_extract(f, MEMBER_OUTPUT, 4).try_cast("int"),
+            "cycle": F.when(ok, tag_to_timestamp(F.element_at(parts, -6), F.element_at(parts, -5))),
+            "vpu": F.when(ok, F.element_at(parts, -3).try_cast("int")),
+            "ensemble": F.when(ok, F.element_at(parts, -2).try_cast("int")),
         }
     )
 
