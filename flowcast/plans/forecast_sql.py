@@ -23,7 +23,7 @@ typed AS (
         TRY_CAST(p.v AS INTEGER) AS vpu,
         TRY_CAST(p.e AS INTEGER) AS ensemble,
         rivid, time,
-        CASE WHEN isnan(qout) THEN NULL ELSE qout::DOUBLE END AS qout,
+        CASE WHEN isnan(qout::VARCHAR::DOUBLE) THEN NULL ELSE qout::DOUBLE END AS qout,
         landed_at
     FROM parsed
     WHERE p.d <> ''
@@ -60,12 +60,12 @@ ENSEMBLE_MEAN_SQL = "WITH " + ENSEMBLE_MEAN_CTE + " SELECT * FROM nces"
 RETURN_PERIODS_CTE = r"""
 rp AS (
     SELECT rivid,
-        CASE WHEN isnan(rp2) THEN NULL ELSE rp2 END AS rp2,
-        CASE WHEN isnan(rp5) THEN NULL ELSE rp5 END AS rp5,
-        CASE WHEN isnan(rp10) THEN NULL ELSE rp10 END AS rp10,
-        CASE WHEN isnan(rp25) THEN NULL ELSE rp25 END AS rp25,
-        CASE WHEN isnan(rp50) THEN NULL ELSE rp50 END AS rp50,
-        CASE WHEN isnan(rp100) THEN NULL ELSE rp100 END AS rp100
+        CASE WHEN isnan(rp2::VARCHAR::DOUBLE) THEN NULL ELSE rp2 END AS rp2,
+        CASE WHEN isnan(rp5::VARCHAR::DOUBLE) THEN NULL ELSE rp5 END AS rp5,
+        CASE WHEN isnan(rp10::VARCHAR::DOUBLE) THEN NULL ELSE rp10 END AS rp10,
+        CASE WHEN isnan(rp25::VARCHAR::DOUBLE) THEN NULL ELSE rp25 END AS rp25,
+        CASE WHEN isnan(rp50::VARCHAR::DOUBLE) THEN NULL ELSE rp50 END AS rp50,
+        CASE WHEN isnan(rp100::VARCHAR::DOUBLE) THEN NULL ELSE rp100 END AS rp100
     FROM return_periods
 )
 """
@@ -98,7 +98,7 @@ MAP_CSV_BY_TIME_SQL = (
     + MAP_STYLE_TABLE_SQL
     + r""")
 SELECT cycle, strftime("timestamp", '%Y-%m-%d-%H') AS file_name, comid,
-    coalesce(CASE WHEN isnan(mean) THEN 0.0 ELSE mean END, 0.0) AS mean,
+    coalesce(CASE WHEN isnan(mean::VARCHAR::DOUBLE) THEN 0.0 ELSE mean END, 0.0) AS mean,
     coalesce(thickness, 0) AS thickness, coalesce(ret_per, 0) AS ret_per
 FROM map
 """
