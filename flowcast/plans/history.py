@@ -16,6 +16,8 @@ STATE_TIME = dt.datetime(2025, 12, 31)
 WINDOW_ZONE = "America/Chicago"
 WINDOW_START = dt.datetime(2025, 3, 1)
 WINDOW_END = dt.datetime(2025, 11, 30)
+IHG_START = dt.date(2025, 12, 1)
+IHG_END = dt.date(2025, 12, 31)
 
 
 def _hist(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +70,49 @@ def export_series_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_series_csv(_hist(spark, folder))
 
 
+def series_names(flow: DataFrame, prefix: str = "RAPID_TO_GSSHA_") -> DataFrame:
+    """One XYS series per reach of ``flow``: ``series_id`` is the reach id, ``series_name`` prefix + id."""
+    ids = flow.select("rivid").distinct()
+    return ids.select(
+        "rivid", F.col("rivid").alias("series_id"), F.concat(F.lit(prefix), F.col("rivid").cast("string")).alias("series_name")
+    )
+
+
+def export_xys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """XYS text of every reach of the history."""
+    hist = _hist(spark, folder)
+    return exports.export_xys(hist, series_names(hist))
+
+
+def ihg_connections(hist: DataFrame, connect: DataFrame) -> DataFrame:
+    """Connection list of each VPU: its network reaches that have history, link id = ``pos``."""
+    conn = connect.select("vpu", "pos", "rivid").join(hist.select("rivid").distinct(), "rivid", "left_semi")
+    return conn.select(
+        "vpu", F.col("pos").alias("link_id"), F.lit(0).alias("node_id"), F.lit(0.0).alias("baseflow"), "rivid"
+    )
+
+
+def ihg_times(hist: DataFrame, start: dt.date = IHG_START, end: dt.date = IHG_END) -> DataFrame:
+    """Distinct history times on the days ``start`` .. ``end``."""
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    return hist.filter((F.col("time") >= lo) & (F.col("time") < hi)).select("time").distinct()
+
+
+def export_ihg_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hydrograph input lines of every VPU for December 2025."""
+    hist = _hist(spark, folder)
+    conns = ihg_connections(hist, read_table(spark, folder, "connectivity"))
+    return exports.export_ihg(hist, conns, ihg_times(hist))
+
+
+def ihg_skipped_job(spark: SparkSession, folder: str) -> DataFrame:
+    """VPUs left out of the hydrograph input because a listed reach lacks a December value."""
+    hist = _hist(spark, folder)
+    conns = ihg_connections(hist, read_table(spark, folder, "connectivity"))
+    return exports.ihg_missing(conns, hist, ihg_times(hist))
+
+
 def _span(spark: SparkSession, folder: str):
     h = _hist(spark, folder)
     return h.agg(F.min("time")).scalar(), h.agg(F.max("time")).scalar()

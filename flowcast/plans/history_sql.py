@@ -184,3 +184,55 @@ SELECT items.rivid, items.i::BIGINT AS item_index, groups.g::INTEGER AS grp
 FROM items, n, groups
 WHERE round_even(n.d * groups.g, 0) <= items.i AND items.i < round_even(n.d * (groups.g + 1), 0)
 """
+
+
+EXPORT_XYS_SQL = r"""
+WITH rows AS (SELECT DISTINCT rivid, time, qout FROM hist_flow),
+numbered AS (
+    SELECT rivid, time, qout, row_number() OVER (PARTITION BY rivid ORDER BY time) AS k, count(*) OVER (PARTITION BY rivid) AS n
+    FROM rows
+)
+SELECT rivid, 1 AS line_no, 'XYS ' || rivid || ' ' || count(*) || ' "RAPID_TO_GSSHA_' || rivid || '"' AS line
+FROM rows GROUP BY rivid
+UNION ALL
+SELECT rivid, (k + 1)::INTEGER AS line_no,
+    '"' || strftime(time, '%m/%d/%Y %I:%M:%S %p') || '" '
+        || CASE WHEN qout IS NULL OR isnan(qout::VARCHAR::DOUBLE) THEN 'nan' ELSE printf('%.5f', qout::DOUBLE) END AS line
+FROM numbered
+"""
+
+# Connection list: network reaches with history, in ``pos`` order; times: the
+# history times of December 2025; a VPU with a missing cell gets no lines.
+EXPORT_IHG_SQL = r"""
+WITH hist AS (SELECT DISTINCT rivid, time, qout FROM hist_flow),
+conn AS (
+    SELECT vpu, pos, rivid, (row_number() OVER (PARTITION BY vpu ORDER BY pos) - 1) AS k
+    FROM connectivity WHERE rivid IN (SELECT rivid FROM hist_flow)
+),
+times AS (
+    SELECT DISTINCT time FROM hist_flow
+    WHERE time >= TIMESTAMP '2025-12-01 00:00:00' AND time < TIMESTAMP '2026-01-01 00:00:00'
+),
+cells AS (
+    SELECT conn.vpu, conn.k, times.time, hist.qout, hist.rivid IS NOT NULL AS present
+    FROM conn CROSS JOIN times LEFT JOIN hist ON hist.rivid = conn.rivid AND hist.time = times.time
+),
+good AS (SELECT vpu FROM cells GROUP BY vpu HAVING bool_and(present)),
+n AS (SELECT vpu, count(*) AS n FROM conn WHERE vpu IN (SELECT vpu FROM good) GROUP BY vpu),
+nt AS (SELECT count(*) AS t FROM times),
+lines AS (
+    SELECT vpu, 1 AS line_no, 'NUMPT ' || n AS line FROM n
+    UNION ALL
+    SELECT conn.vpu, conn.k + 2, 'POINT 0 ' || conn.pos || ' 0.0' FROM conn JOIN n USING (vpu)
+    UNION ALL
+    SELECT n.vpu, n.n + 2, 'NRPDS ' || nt.t FROM n, nt
+    UNION ALL
+    SELECT cells.vpu, n.n + 2 + dense_rank() OVER (PARTITION BY cells.vpu ORDER BY cells.time),
+        'INPUT ' || strftime(cells.time, '%Y %m %d %H %M') || ' '
+            || string_agg(CASE WHEN cells.qout IS NULL OR isnan(cells.qout::VARCHAR::DOUBLE) THEN 'nan'
+                               ELSE printf('%.5f', cells.qout::DOUBLE) END, ' ' ORDER BY cells.k)
+    FROM cells JOIN n USING (vpu)
+    GROUP BY cells.vpu, cells.time, n.n
+)
+SELECT vpu, line_no::INTEGER AS line_no, line FROM lines
+"""
