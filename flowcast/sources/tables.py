@@ -25,3 +25,10 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table ``{folder}/{name}.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a headed CSV export (one folder or file); types from ``schema`` (DDL) or inferred."""
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
