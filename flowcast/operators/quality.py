@@ -221,3 +221,11 @@ def compare_tables(a: DataFrame, b: DataFrame, key: list[str], decimals: int = 2
         "value_mismatches",
         ((F.col("rows_a") == F.col("rows_b")) & F.lit(same_header) & (F.col("key_mismatches") == 0) & (F.col("value_mismatches") == 0)).alias("same"),
     )
+
+
+def fail_if_any(problems: DataFrame, what: str, sample: int = 20) -> None:
+    """Raise when ``problems`` has rows, naming how many and the first ``sample`` of them."""
+    first = problems.limit(sample).collect()
+    if first:
+        n = problems.count()
+        raise ValueError(f"{what}: {n} rows, e.g. {[tuple(r) for r in first]}")

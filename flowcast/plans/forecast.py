@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from .. import sinks
 from ..operators import ensemble, products, quality, record, state
+from ..session import cut_lineage
 from ..sources.members import clean_member_rows, quarantined_rows
 from ..sources.tables import read_table
 
@@ -99,3 +105,53 @@ def add_lat_lon_z_job(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_flow_reaches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast reaches missing from the network and network reaches without flow."""
     return quality.unmatched_flow_reaches(clean_members(spark, folder), read_table(spark, folder, "connectivity"))
+
+
+def daily_forecast_cycle(
+    spark: SparkSession, folder: str, out_root: str | None = None, cycle: dt.datetime | None = None
+) -> DataFrame:
+    """Run the forecast cycle(s) end to end: clean members, mean, map table, warnings, record, states.
+
+    ``cycle`` limits the run to one cycle (default: every cycle in the
+    member table). The ensemble mean is materialised once in the checkpoint
+    folder and every product reads it. With ``out_root`` all products are
+    written under it (members, means, map tables and CSVs, warnings, record,
+    initial states, cube); the returned table counts the rows of each product
+    per (cycle, vpu).
+    """
+    members = read_table(spark, folder, "member_flow")
+    clean = clean_member_rows(members)
+    if cycle is not None:
+        clean = clean.filter(F.col("cycle") == F.lit(cycle).cast("timestamp_ntz"))
+    nces = cut_lineage(ensemble.ensemble_mean(clean))
+    rp = read_table(spark, folder, "return_periods")
+    map_table = products.map_style(nces, rp)
+    warnings = products.forecast_warnings(nces, rp, read_table(spark, folder, "reaches"))
+    states = state.init_flows(nces)
+    if out_root is not None:
+        root = out_root.rstrip("/")
+        sinks.write_members(clean, f"{root}/members")
+        sinks.write_means(nces, f"{root}/means")
+        sinks.write_map_table(map_table, f"{root}/map_style_tables")
+        sinks.write_map_csv_by_time(products.map_rows_by_time(map_table), f"{root}/map_style_csv")
+        sinks.write_warnings(warnings, f"{root}/warnings")
+        sinks.write_record(record.record_upsert(nces), f"{root}/record")
+        sinks.write_states(states, f"{root}/qinit")
+        sinks.write_cube(ensemble.forecast_cube(clean), f"{root}/cube")
+    keys = ["cycle", "vpu"]
+    counts = [
+        nces.groupBy(*keys).agg(F.countDistinct("rivid").alias("n_reaches"), F.count("*").alias("n_mean_rows")),
+        map_table.groupBy(*keys).agg(F.count("*").alias("n_map_rows")),
+        warnings.groupBy(*keys).agg(F.count("*").alias("n_warnings")),
+        states.groupBy(*keys).agg(F.count("*").alias("n_states")),
+        state.short_series(nces).select(*keys, F.col("short_reaches").alias("n_short_reaches")),
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.join(c, keys, "left")
+    return out.fillna(0, ["n_map_rows", "n_warnings", "n_states", "n_short_reaches"])
+
+
+def daily_forecast_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cycle of the member table through all products; rows counted per (cycle, vpu)."""
+    return daily_forecast_cycle(spark, folder)
