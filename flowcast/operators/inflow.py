@@ -7,21 +7,35 @@ from pyspark.sql import functions as F
 
 from ..functions.names import base_name, cycle_of_tag, cycle_tag, runoff_member
 from ..functions.numeric import nan_to_null
+from ..session import cut_lineage
 
 FORCING_STEPS_ENS = (list(range(0, 145, 3)), list(range(150, 361, 6)))  # 85 steps of members 1..51
 FORCING_STEPS_HRES = (list(range(0, 91, 1)), list(range(93, 145, 3)), list(range(150, 241, 6)))  # 125 steps of member 52
 
 
+def runoff_files(runoff: DataFrame) -> DataFrame:
+    """Distinct forcing file names with their ``cycle`` and ``ensemble`` (NULL when a name does not parse).
+
+    Parsed once per file, not once per row, and materialised in the
+    checkpoint folder so the parse is not inferred back onto the row scan.
+    """
+    f = F.col("source_file")
+    names = runoff.select("source_file").distinct()
+    return cut_lineage(
+        names.select("source_file", cycle_of_tag(cycle_tag(f)).alias("cycle"), runoff_member(base_name(f)).alias("ensemble"))
+    )
+
+
 def runoff_rows(runoff: DataFrame) -> DataFrame:
     """Runoff with ``cycle`` and ``ensemble`` from the file name and NaN as NULL."""
-    f = F.col("source_file")
-    return runoff.select(
-        cycle_of_tag(cycle_tag(f)).alias("cycle"),
-        runoff_member(base_name(f)).alias("ensemble"),
+    files = runoff_files(runoff).filter(F.col("cycle").isNotNull() & F.col("ensemble").isNotNull())
+    return runoff.join(files, "source_file", "inner").select(
+        "cycle",
+        "ensemble",
         "cell_id",
         F.col("step_h").cast("int").alias("step_h"),
         nan_to_null("ro").alias("ro"),
-    ).filter(F.col("cycle").isNotNull() & F.col("ensemble").isNotNull())
+    )
 
 
 def deaccumulate(runoff: DataFrame) -> DataFrame:

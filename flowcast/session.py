@@ -46,9 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    One job writes the rows; the read-back plan starts from files on the
+    shared file system, so a lost executor never forces a recomputation of
+    what came before, and the optimizer sees the table's real size (for
+    broadcast decisions) and can prune its columns.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import MEMBER_OUTPUT, tag_to_timestamp
 from ..functions.numeric import nan_to_null
+from ..session import cut_lineage
 
 KEY = ("cycle", "vpu", "ensemble", "rivid", "time")
 CLEAN_COLUMNS = ("cycle", "vpu", "ensemble", "rivid", "time", "qout", "landed_at")
@@ -40,11 +41,50 @@ def _parsed(df: DataFrame) -> DataFrame:
     return df.filter(F.col("cycle").isNotNull() & F.col("vpu").isNotNull() & F.col("ensemble").isNotNull())
 
 
+def member_files(member_flow: DataFrame) -> DataFrame:
+    """The distinct member file names with their parsed ``cycle, vpu, ensemble`` (NULL when a name does not parse).
+
+    A file holds thousands of rows, so the names are parsed once each rather
+    than once per row: the distinct names (one column of the scan, reduced
+    map-side) are parsed and materialised in the checkpoint folder.
+    Materialising the parsed table also keeps the optimizer from inferring
+    the parse as a filter on the row scan through the join. The
+    result is as long as the list of delivered files.
+    """
+    return cut_lineage(with_member_parts(member_flow.select("source_file").distinct()))
+
+
+def with_parsed_files(member_flow: DataFrame) -> DataFrame:
+    """Member rows joined to their parsed file name; rows of names that do not parse are left out.
+
+    The file table is small and its size is known after materialisation, so
+    adaptive execution broadcasts it when it is under the broadcast limit and
+    falls back to a shuffle join when a very long file list exceeds it.
+    """
+    files = _parsed(member_files(member_flow))
+    return member_flow.join(files, "source_file", "inner")
+
+
 def quarantined_rows(member_flow: DataFrame) -> DataFrame:
     """Delivered rows whose file name does not parse into cycle, VPU and member."""
-    parts = with_member_parts(member_flow)
-    ok = F.col("cycle").isNotNull() & F.col("vpu").isNotNull() & F.col("ensemble").isNotNull()
-    return parts.filter(~ok).select(*member_flow.columns)
+    files = _parsed(member_files(member_flow)).select("source_file")
+    return member_flow.join(files, "source_file", "left_anti")
+
+
+def latest_delivery(rows: DataFrame) -> DataFrame:
+    """One row per (cycle, vpu, ensemble, rivid, time) of parsed member rows: the latest delivery wins.
+
+    The first aggregation collapses each delivery (repeated rows, and the
+    largest flow among rows landed together, NULL lowest); the second keeps
+    the latest delivery. Both keep fixed-width buffers, so they run as hash
+    aggregations, and both are clustered by any partitioning on a subset of
+    the key (the reach), so together they need at most one shuffle.
+    """
+    per_delivery = rows.groupBy(*KEY, "landed_at").agg(F.max("qout").alias("qout"))
+    return per_delivery.groupBy(*KEY).agg(
+        F.max_by("qout", "landed_at").alias("qout"),
+        F.max("landed_at").alias("landed_at"),
+    ).select(*CLEAN_COLUMNS)
 
 
 def clean_member_rows(member_flow: DataFrame) -> DataFrame:
@@ -53,22 +93,15 @@ def clean_member_rows(member_flow: DataFrame) -> DataFrame:
     Among rows with the latest ``landed_at`` identical rows count once and the
     largest ``qout`` wins (NULL lowest); NaN flows become NULL.
 
-    Plan shape: the rows are hash-partitioned once on ``rivid``. Both
-    de-duplicating aggregations, the ensemble reductions and every per-reach
-    product downstream are clustered by that partitioning, so the member table
-    is shuffled exactly once. ``rivid`` is fine-grained (a reach holds at most
+    Plan shape: the file names are parsed once per file and joined back;
+    the rows are then hash-partitioned once on ``rivid``. The de-duplicating
+    aggregation, the ensemble reductions and every per-reach product
+    downstream are clustered by that partitioning, so the member table is
+    shuffled exactly once. ``rivid`` is fine-grained (a reach holds at most
     cycles x 6,360 rows) while a VPU can hold a large share of all rows, so
     partitioning by reach never concentrates a region in one task.
     """
-    rows = _parsed(with_member_parts(member_flow)).select(
+    rows = with_parsed_files(member_flow).select(
         "cycle", "vpu", "ensemble", "rivid", "time", nan_to_null("qout").alias("qout"), "landed_at"
     )
-    per_delivery = (
-        rows.repartition("rivid")
-        .groupBy(*KEY, "landed_at")
-        .agg(F.max("qout").alias("qout"))
-    )
-    return per_delivery.groupBy(*KEY).agg(
-        F.max_by("qout", "landed_at").alias("qout"),
-        F.max("landed_at").alias("landed_at"),
-    ).select(*CLEAN_COLUMNS)
+    return latest_delivery(rows.repartition("rivid"))
