@@ -62,6 +62,11 @@ def forecast_record_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return record.record_upsert(ensemble_means(spark, folder))
 
 
+def short_state_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(cycle, vpu) groups that get no initial state because a reach has fewer than eight mean steps."""
+    return state.short_series(ensemble_means(spark, folder))
+
+
 def init_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Initial state of the next cycle: the mean at the eighth time step of every reach."""
     return state.init_flows(ensemble_means(spark, folder))

@@ -41,6 +41,21 @@ def pick_inputs_job(spark, folder):
     return L.pick_inputs(_listing(spark, folder))
 
 
+def unparsed_cycle_dirs_job(spark, folder):
+    """Forecast directories whose name holds no cycle tag (reported, not parsed)."""
+    return L.unparsed_cycle_dirs(_listing(spark, folder))
+
+
+def missing_required_inputs_job(spark, folder):
+    """VPU folders that fail because a required input role has no file."""
+    return L.missing_required_inputs(L.pick_inputs(_listing(spark, folder)))
+
+
+def work_list_json_job(spark, folder):
+    """The work list of the 2026-06-06 00 cycle as one JSON object keyed by job id."""
+    return catalog.work_list_json(catalog.work_list(_listing(spark, folder), WORK_CYCLE))
+
+
 def member_catalog_job(spark, folder):
     """VPUs of each cycle with a high-resolution output and their combined file."""
     return L.member_catalog(_listing(spark, folder))

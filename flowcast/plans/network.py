@@ -46,3 +46,8 @@ def gauge_daily_matrix_job(spark, folder):
     return gauges.gauge_daily(
         read_table(spark, folder, "gauge_values"), read_table(spark, folder, "gauges"), GAUGE_START, GAUGE_END
     )
+
+
+def unmatched_gauge_series_job(spark, folder):
+    """Gauge service series that belong to no gauge of the list."""
+    return gauges.unmatched_series(read_table(spark, folder, "gauge_values"), read_table(spark, folder, "gauges"))
