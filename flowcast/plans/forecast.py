@@ -23,6 +23,17 @@ def ensemble_means(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.ensemble_mean(clean_members(spark, folder))
 
 
+def stored_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The ensemble mean materialised once in the checkpoint folder.
+
+    Products read the mean more than once (the per-folder first time, the
+    per-reach maximum, the rows themselves); reading a stored mean, a
+    fifty-second of the member rows, keeps those branches from each scanning
+    and shuffling the member table again.
+    """
+    return cut_lineage(ensemble_means(spark, folder))
+
+
 def ingest_member_flow_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean member rows: cycle, VPU and member from the file name; latest delivery per key."""
     return clean_members(spark, folder)
@@ -40,7 +51,7 @@ def ensemble_mean_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_style_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Map classification table of the first ten days of every cycle and VPU."""
-    return products.map_style(ensemble_means(spark, folder), read_table(spark, folder, "return_periods"))
+    return products.map_style(stored_means(spark, folder), read_table(spark, folder, "return_periods"))
 
 
 def map_csv_by_time_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +62,7 @@ def map_csv_by_time_job(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_warnings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flood warnings of large streams whose forecast mean reaches the 2-year threshold."""
     return products.forecast_warnings(
-        ensemble_means(spark, folder),
+        stored_means(spark, folder),
         read_table(spark, folder, "return_periods"),
         read_table(spark, folder, "reaches"),
     )
@@ -59,17 +70,17 @@ def forecast_warnings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_record_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly 3-hourly record of first-day means; the latest cycle wins per reach and time."""
-    return record.record_upsert(ensemble_means(spark, folder))
+    return record.record_upsert(stored_means(spark, folder))
 
 
 def short_state_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """(cycle, vpu) groups that get no initial state because a reach has fewer than eight mean steps."""
-    return state.short_series(ensemble_means(spark, folder))
+    return state.short_series(stored_means(spark, folder))
 
 
 def init_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Initial state of the next cycle: the mean at the eighth time step of every reach."""
-    return state.init_flows(ensemble_means(spark, folder))
+    return state.init_flows(stored_means(spark, folder))
 
 
 def reach_max_flow_job(spark: SparkSession, folder: str) -> DataFrame:
