@@ -283,3 +283,37 @@ def test_ensemble_mean_ignores_member_52_and_missing_members(spark):
     )
     out = {r.rivid: r.qout for r in ensemble.ensemble_mean(clean).collect()}
     assert out == {1: 3.0}
+
+
+def test_connectivity_csv_keeps_line_order_and_upstream_list(spark, tmp_path):
+    from flowcast.sources import dimensions
+
+    path = tmp_path / "rapid_connect.csv"
+    path.write_text("30,0,2,10,20\n10,30,0,0,0\n20,30,0,0,0\n")
+    df = dimensions.read_connect_csv(spark, str(path), 101).orderBy("pos").collect()
+    assert [r.rivid for r in df] == [30, 10, 20]
+    assert df[0].up_ids == [10, 20] and df[1].up_ids == []
+
+
+def test_member_files_scan_names_rows_by_file(spark, tmp_path):
+    from flowcast.sources.members import clean_member_rows, scan_member_files
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "outputs" / "20260601.00"
+    folder.mkdir(parents=True)
+    table = pa.table({"rivid": pa.array([1], pa.int64()), "time": pa.array([T0], pa.timestamp("us")),
+                      "qout": pa.array([2.5], pa.float32()), "landed_at": pa.array([T0], pa.timestamp("us"))})
+    pq.write_table(table, str(folder / "Qout_101_7.parquet"))
+    df = scan_member_files(spark, str(tmp_path / "outputs" / "*" / "*.parquet"))
+    out = clean_member_rows(df).collect()
+    assert [(r.cycle, r.vpu, r.ensemble, r.qout) for r in out] == [(CYCLE, 101, 7, 2.5)]
+
+
+def test_union_vpus_fills_and_skips_empty(spark):
+    a = spark.createDataFrame([(1, 1.0)], "comid bigint, mean double")
+    b = spark.createDataFrame([(2, float("nan"), 3)], "comid bigint, mean double, thickness int")
+    out = {r.comid: (r.mean, r.thickness) for r in products.union_vpus([a, b], fill=0).collect()}
+    assert out == {1: (1.0, 0), 2: (0.0, 3)}
+    assert products.union_vpus([]) is None
