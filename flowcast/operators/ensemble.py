@@ -68,3 +68,18 @@ def forecast_cube(clean: DataFrame) -> DataFrame:
         .groupBy("cycle", "vpu", "rivid", "ensemble", "time")
         .agg(F.max("qout").alias("qout"))
     )
+
+
+# Columns of a member output that are not flow and stay out of the cube.
+NON_FLOW_COLUMNS = ("crs", "lat", "lon", "time_bnds", "Qout_err")
+
+
+def cube_projection(df: DataFrame) -> DataFrame:
+    """Drop the non-flow columns before the cube is written."""
+    return df.drop(*[c for c in NON_FLOW_COLUMNS if c in df.columns])
+
+
+def member_order(df: DataFrame, descending: bool = False) -> DataFrame:
+    """Rows ordered by member number as an integer (so 10 follows 9)."""
+    key = F.col("ensemble").cast("int")
+    return df.orderBy(key.desc() if descending else key.asc())

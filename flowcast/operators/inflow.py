@@ -74,6 +74,14 @@ def inflow(runoff: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 
+def expected_forcing_steps(members: DataFrame) -> DataFrame:
+    """The forcing steps each member (column ``ensemble``) should have, one row per step ``step_h``."""
+    ens_steps = F.array(*[F.lit(s) for part in FORCING_STEPS_ENS for s in part])
+    hres_steps = F.array(*[F.lit(s) for part in FORCING_STEPS_HRES for s in part])
+    steps = F.when(F.col("ensemble") < 52, ens_steps).otherwise(hres_steps)
+    return members.select("*", F.explode(steps).alias("step_h"))
+
+
 def missing_member_steps(runoff: DataFrame, members: int = 52) -> DataFrame:
     """Absent forcing steps per (cycle, ensemble); ``member_missing`` when the member has no row at all."""
     rows = runoff_rows(runoff)

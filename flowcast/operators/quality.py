@@ -77,6 +77,17 @@ def step_seconds(ensemble) -> F.Column:
     return F.when(F.col(ensemble) < 52, F.lit(STEP_SECONDS_ENS)).otherwise(F.lit(STEP_SECONDS_HRES))
 
 
+def chronometry(members: DataFrame) -> DataFrame:
+    """Output step and horizon of each member (column ``ensemble``): 3 h to 360 h below 52, hourly to 240 h for 52."""
+    ens = F.col("ensemble") < 52
+    return members.withColumns(
+        {
+            "step_seconds": F.when(ens, F.lit(STEP_SECONDS_ENS)).otherwise(F.lit(STEP_SECONDS_HRES)),
+            "horizon_hours": F.when(ens, F.lit(HORIZON_H_ENS)).otherwise(F.lit(HORIZON_H_HRES)),
+        }
+    )
+
+
 def sim_length(clean: DataFrame) -> DataFrame:
     """Time steps of each member output (distinct times) times the member's step length."""
     n = clean.groupBy("cycle", "vpu", "ensemble").agg(F.countDistinct("time").alias("n_steps"))

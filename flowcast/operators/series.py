@@ -33,6 +33,60 @@ def select_reaches_window(
     return rows.select("rivid", "local_time", "qout")
 
 
+def select_rivers(flow: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of the reaches listed in ``ids`` (column ``rivid``); unknown ids are simply absent (see ``missing_reach_ids``)."""
+    return flow.join(ids.select("rivid").distinct(), "rivid", "left_semi")
+
+
+def local_time(flow: DataFrame, zone: str, column: str = "time") -> DataFrame:
+    """``column`` (UTC wall clock) shown as wall clock of ``zone``."""
+    return flow.withColumn(column, F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(column)))
+
+
+def time_range(
+    flow: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None, zone: str | None = None
+) -> DataFrame:
+    """Rows with ``start <= time <= end``, both inclusive and each optional.
+
+    With ``zone`` the bounds are wall clock of that zone and are turned into
+    UTC, so the comparison stays on the stored column and reaches the scan.
+    """
+    cond = F.lit(True)
+    for bound, op in ((start, "ge"), (end, "le")):
+        if bound is None:
+            continue
+        b = F.lit(bound).cast("timestamp_ntz")
+        if zone is not None:
+            b = F.convert_timezone(F.lit(zone), F.lit("UTC"), b)
+        cond = cond & (F.col("time") >= b if op == "ge" else F.col("time") <= b)
+    return flow.filter(cond)
+
+
+def time_index_select(
+    flow: DataFrame,
+    start: int | None = None,
+    end: int | None = None,
+    index: int | None = None,
+    indices: list[int] | None = None,
+) -> DataFrame:
+    """Rows by position on the sorted distinct time axis.
+
+    An explicit ``indices`` list wins, then a range ``[start, end)`` (either
+    bound may be omitted), then a single ``index``; with none of them every
+    row is kept.
+    """
+    axis = time_axis(flow)
+    k = F.col("time_index")
+    if indices is not None:
+        axis = axis.filter(k.isin(list(indices)))
+    elif start is not None or end is not None:
+        axis = axis.filter((k >= (start or 0)) & (k < end) if end is not None else k >= (start or 0))
+    elif index is not None:
+        axis = axis.filter(k == index)
+    rows = unique_flow(flow).join(F.broadcast(axis), "time", "inner")
+    return rows.select("rivid", "time", k.cast("int").alias("time_index"), "qout")
+
+
 def missing_reach_ids(flow: DataFrame, ids: DataFrame) -> DataFrame:
     """Requested ids that never occur in ``flow``."""
     return ids.select("rivid").distinct().join(flow.select("rivid"), "rivid", "left_anti")

@@ -317,3 +317,30 @@ def test_union_vpus_fills_and_skips_empty(spark):
     out = {r.comid: (r.mean, r.thickness) for r in products.union_vpus([a, b], fill=0).collect()}
     assert out == {1: (1.0, 0), 2: (0.0, 3)}
     assert products.union_vpus([]) is None
+
+
+def test_time_range_inclusive_with_zone_and_index_precedence(spark):
+    from flowcast.operators import series
+
+    hist = spark.createDataFrame([(1, dt.datetime(2025, 1, d), float(d)) for d in range(1, 6)], HIST)
+    plain = series.time_range(hist, dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 4))
+    assert sorted(r.time.day for r in plain.collect()) == [2, 3, 4]
+    # 2 January 18:00 in Chicago is 3 January 00:00 UTC
+    zoned = series.time_range(hist, dt.datetime(2025, 1, 2, 18), None, zone="America/Chicago")
+    assert sorted(r.time.day for r in zoned.collect()) == [3, 4, 5]
+    picked = series.time_index_select(hist, start=0, end=2, index=4, indices=[1, 3])
+    assert sorted(r.time_index for r in picked.collect()) == [1, 3]
+    ranged = series.time_index_select(hist, start=3, index=0)
+    assert sorted(r.time_index for r in ranged.collect()) == [3, 4]
+    single = series.time_index_select(hist, index=0)
+    assert [r.time.day for r in single.collect()] == [1]
+
+
+def test_member_steps_and_chronometry(spark):
+    from flowcast.operators import inflow
+
+    members = spark.createDataFrame([(1,), (52,)], "ensemble int")
+    steps = inflow.expected_forcing_steps(members).groupBy("ensemble").count().collect()
+    assert {r.ensemble: r["count"] for r in steps} == {1: 85, 52: 125}
+    chrono = {r.ensemble: (r.step_seconds, r.horizon_hours) for r in quality.chronometry(members).collect()}
+    assert chrono == {1: (10800, 360), 52: (3600, 240)}
