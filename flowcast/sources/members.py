@@ -113,7 +113,11 @@ def clean_member_rows(member_flow: DataFrame) -> DataFrame:
     cycles x 6,360 rows) while a VPU can hold a large share of all rows, so
     partitioning by reach never concentrates a region in one task.
     """
-    rows = with_parsed_files(member_flow).select(
+    return latest_delivery(parsed_member_rows(member_flow).repartition("rivid"))
+
+
+def parsed_member_rows(member_flow: DataFrame) -> DataFrame:
+    """Delivered member rows with ``cycle, vpu, ensemble`` from the file name and NaN flows as NULL, not yet de-duplicated."""
+    return with_parsed_files(member_flow).select(
         "cycle", "vpu", "ensemble", "rivid", "time", nan_to_null("qout").alias("qout"), "landed_at"
     )
-    return latest_delivery(rows.repartition("rivid"))
