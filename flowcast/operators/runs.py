@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from ..functions.times import wall_clock
 
 
 def run_offsets(runs: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def concat_runs(
     The job fails when the runs do not hold the same reaches.
     """
     offsets = run_offsets(runs)
-    t0 = F.lit(start).cast("timestamp_ntz")
+    t0 = wall_clock(start)
 
     def at(steps):
         return t0 + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (steps * step_seconds).cast("decimal(18,6)"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .ordering import ordered_index
 from .state import unique_flow
+from ..functions.times import wall_clock
 
 FREQ_UNITS = {"h": 3600, "D": 86400}
 
@@ -21,14 +22,14 @@ def select_reaches_window(
     Flow times are UTC wall clock. A UTC pre-filter one day wider than the
     window reaches the Parquet scan; the exact test is on the local time.
     """
-    lo = F.lit(start - dt.timedelta(days=1)).cast("timestamp_ntz")
-    hi = F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz")
+    lo = wall_clock(start - dt.timedelta(days=1))
+    hi = wall_clock(end + dt.timedelta(days=1))
     rows = flow.filter(F.col("time").between(lo, hi))
     rows = unique_flow(rows).join(ids.select("rivid").distinct(), "rivid", "left_semi")
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("time"))
     rows = rows.withColumn("local_time", local)
     rows = rows.filter(
-        F.col("local_time").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+        F.col("local_time").between(wall_clock(start), wall_clock(end))
     )
     return rows.select("rivid", "local_time", "qout")
 
@@ -55,7 +56,7 @@ def time_range(
     for bound, op in ((start, "ge"), (end, "le")):
         if bound is None:
             continue
-        b = F.lit(bound).cast("timestamp_ntz")
+        b = wall_clock(bound)
         if zone is not None:
             b = F.convert_timezone(F.lit(zone), F.lit("UTC"), b)
         cond = cond & (F.col("time") >= b if op == "ge" else F.col("time") <= b)
@@ -163,7 +164,7 @@ def resample(flow: DataFrame, freq: str, mode: str) -> DataFrame:
 
 def legacy_time_axis(indexed: DataFrame, start: dt.datetime, step_seconds: int) -> DataFrame:
     """Times for rows that only carry a step index: ``start + step * (idx + 1)``."""
-    t = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(
+    t = wall_clock(start) + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), ((F.col("idx") + 1) * step_seconds).cast("decimal(18,6)")
     )
     return indexed.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import nan_to_null
 from .joins import attach_group_values
 from .ordering import rank_within
+from ..functions.times import wall_clock
 
 INIT_INDEX = 7  # zero-based time step of the ensemble mean that starts the next cycle
 
@@ -65,7 +66,7 @@ def state_at(flow: DataFrame, connect: DataFrame, index: int | None = -1, at: dt
     """Network-ordered state taken at a time index of each reach (negative counts from the end) or at ``at``."""
     rows = unique_flow(flow)
     if at is not None:
-        picked = rows.filter(F.col("time") == F.lit(at).cast("timestamp_ntz"))
+        picked = rows.filter(F.col("time") == wall_clock(at))
     else:
         if index is None:
             raise ValueError("give an index or a datetime")

@@ -13,6 +13,7 @@ from ..operators import ensemble, products, quality, record, state
 from ..session import cut_lineage
 from ..sources.members import clean_member_rows, quarantined_rows
 from ..sources.tables import read_table
+from ..functions.times import wall_clock
 
 
 def clean_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,7 @@ def daily_forecast_cycle(
     members = read_table(spark, folder, "member_flow")
     clean = clean_member_rows(members)
     if cycle is not None:
-        clean = clean.filter(F.col("cycle") == F.lit(cycle).cast("timestamp_ntz"))
+        clean = clean.filter(F.col("cycle") == wall_clock(cycle))
     nces = cut_lineage(ensemble.ensemble_mean(clean))
     rp = read_table(spark, folder, "return_periods")
     map_table = products.map_style(nces, rp)

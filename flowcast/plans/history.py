@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import calendar, exports, series, state
 from ..operators.ordering import ordered_index
 from ..sources.tables import read_table
+from ..functions.times import wall_clock
 
 SEASON_DATE = dt.date(2026, 6, 1)
 STATE_TIME = dt.datetime(2025, 12, 31)
@@ -94,8 +95,8 @@ def ihg_connections(hist: DataFrame, connect: DataFrame) -> DataFrame:
 
 def ihg_times(hist: DataFrame, start: dt.date = IHG_START, end: dt.date = IHG_END) -> DataFrame:
     """Distinct history times on the days ``start`` .. ``end``."""
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo = wall_clock(dt.datetime.combine(start, dt.time()))
+    hi = wall_clock(end + dt.timedelta(days=1))
     return hist.filter((F.col("time") >= lo) & (F.col("time") < hi)).select("time").distinct()
 
 
