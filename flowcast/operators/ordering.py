@@ -45,3 +45,28 @@ def rank_within(df: DataFrame, group_col: str, order_col: str, rank_col: str = "
     return idx.join(F.broadcast(starts), group_col).withColumn(
         rank_col, F.col("_gidx") - F.col("_start")
     ).drop("_gidx", "_start")
+
+
+def partition_ranges(items: DataFrame, order_cols: list[str], groups: int) -> DataFrame:
+    """Contiguous, nearly equal groups of the rows in ``order_cols`` order.
+
+    With ``n`` rows and ``d = n / groups``, row ``i`` (zero-based) is in group
+    ``g`` when ``R(d*g) <= i < R(d*(g+1))``, ``R`` rounding halves to even.
+    The group is found arithmetically from ``i`` (an estimate corrected by
+    one step either way against the exact bounds), so no range join is needed.
+    """
+    if groups < 1:
+        raise ValueError("groups must be at least 1")
+    idx = ordered_index(items, order_cols, "item_index")
+    n = idx.agg(F.count("*")).scalar()
+    d = n.cast("double") / F.lit(float(groups))
+    i = F.col("item_index")
+
+    def bound(g):
+        return F.rint(d * g)
+
+    g0 = F.least(F.lit(groups - 1), F.floor((i + F.lit(0.5)) / d).cast("int"))
+    g1 = F.when(bound(g0) > i, g0 - 1).otherwise(g0)
+    g2 = F.when(bound(g1) > i, g1 - 1).otherwise(g1)
+    g3 = F.when((g2 < groups - 1) & (bound(g2 + 1) <= i), g2 + 1).otherwise(g2)
+    return idx.withColumns({"item_index": i.cast("long"), "grp": g3.cast("int")})

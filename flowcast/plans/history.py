@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import calendar, exports, series, state
-from ..operators.ordering import ordered_index
+from ..operators.ordering import ordered_index, partition_ranges
 from ..sources.tables import read_table
 from ..functions.times import wall_clock
 
@@ -160,16 +160,5 @@ def named_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_ranges_job(spark: SparkSession, folder: str, groups: int = 7) -> DataFrame:
     """Split the network-ordered reaches into ``groups`` contiguous, nearly equal groups."""
-    items = ordered_index(read_table(spark, folder, "connectivity").select("vpu", "pos", "rivid"), ["vpu", "pos"], "item_index")
-    n = items.agg(F.count("*")).scalar()
-    d = n.cast("double") / F.lit(float(groups))
-    i = F.col("item_index")
-
-    def bound(g):
-        return F.rint(d * g)
-
-    g0 = F.least(F.lit(groups - 1), F.floor((i + F.lit(0.5)) / d).cast("int"))
-    g1 = F.when(bound(g0) > i, g0 - 1).otherwise(g0)
-    g2 = F.when(bound(g1) > i, g1 - 1).otherwise(g1)
-    g3 = F.when((g2 < groups - 1) & (bound(g2 + 1) <= i), g2 + 1).otherwise(g2)
-    return items.select("rivid", F.col("item_index").cast("long").alias("item_index"), g3.cast("int").alias("grp"))
+    items = read_table(spark, folder, "connectivity").select("vpu", "pos", "rivid")
+    return partition_ranges(items, ["vpu", "pos"], groups).select("rivid", "item_index", "grp")

@@ -344,3 +344,14 @@ def test_member_steps_and_chronometry(spark):
     assert {r.ensemble: r["count"] for r in steps} == {1: 85, 52: 125}
     chrono = {r.ensemble: (r.step_seconds, r.horizon_hours) for r in quality.chronometry(members).collect()}
     assert chrono == {1: (10800, 360), 52: (3600, 240)}
+
+
+@pytest.mark.parametrize("n,groups", [(1, 1), (5, 7), (7, 7), (10, 4), (13, 6), (22, 4), (100, 7), (3, 2)])
+def test_partition_ranges_cover_every_item_once_in_order(spark, n, groups):
+    from flowcast.operators.ordering import partition_ranges
+
+    items = spark.createDataFrame([(i * 3 % 97, i) for i in range(n)], "rivid bigint, pos bigint")
+    got = sorted((r.item_index, r.grp) for r in partition_ranges(items, ["pos"], groups).collect())
+    d = n / groups
+    expect = [(i, next(g for g in range(groups) if round(d * g) <= i < round(d * (g + 1)))) for i in range(n)]
+    assert got == expect  # Python's round halves to even, as the rule asks
