@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import calendar, exports, series, state
-from ..operators.ordering import ordered_index, partition_ranges
+from ..operators.ordering import partition_ranges
 from ..sources.tables import read_table
 from ..functions.times import wall_clock
 
