@@ -70,7 +70,7 @@ CASES = [
     ("gauge_daily_matrix", network.gauge_daily_matrix_job, network_sql.GAUGE_DAILY_MATRIX_SQL),
 ]
 
-# Jobs whose contract makes them fail on the irregular copy of the tables:
+# Jobs that must fail on the irregular copy of the tables:
 # a cycle there starts off the 3-hour record grid.
 FAIL_ON_ODD = {"forecast_record_upsert"}
 
