@@ -41,20 +41,32 @@ def ensemble_stack(clean: DataFrame) -> DataFrame:
     return wide.select("cycle", "vpu", "rivid", "time", members.alias("members"))
 
 
-def forecast_cube(clean: DataFrame) -> DataFrame:
+def folder_axes(member_rows: DataFrame) -> DataFrame:
+    """Members and sorted times of each (cycle, vpu): one row per member-output folder.
+
+    Works on parsed member rows as well as on clean ones (de-duplication does
+    not change which members and times occur); on parsed rows it needs only
+    narrow columns of the scan and a map-side reduction, not the shuffle of
+    the clean rows.
+    """
+    return member_rows.groupBy("cycle", "vpu").agg(
+        F.array_sort(F.collect_set("ensemble")).alias("members"),
+        F.array_sort(F.collect_set("time")).alias("times"),
+    )
+
+
+def forecast_cube(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
     """All members of each (cycle, vpu) on the union of their time axes, gaps NULL.
 
     Rows: every reach with a row in the (cycle, vpu) x every member present
-    there x every time present there. The per-folder axes (at most 52 members
-    and a few hundred times) are collected as arrays on one row per folder,
+    there x every time present there. The per-folder axes (``folder_axes``:
+    at most 52 members and a few hundred times) are arrays on one row per folder,
     broadcast onto the reaches and exploded; the delivered values are merged
     in by a union and an aggregation on the reach partitioning, so no join on
     the wide key and no region-sized task is needed.
     """
-    axes = clean.groupBy("cycle", "vpu").agg(
-        F.array_sort(F.collect_set("ensemble")).alias("members"),
-        F.array_sort(F.collect_set("time")).alias("times"),
-    )
+    if axes is None:
+        axes = folder_axes(clean)
     reaches = clean.select("cycle", "vpu", "rivid").distinct()
     grid = (
         attach_group_values(reaches, axes, ["cycle", "vpu"])

@@ -121,16 +121,20 @@ def time_axis_valid(member_flow: DataFrame) -> DataFrame:
     )
 
 
-def missing_flow_steps(clean: DataFrame) -> DataFrame:
+def missing_flow_steps(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
     """Expected (cycle, vpu, member, reach, time) rows that no delivery provided.
 
     Expected reaches of a (cycle, vpu) are those with any row there; expected
-    members those present there; expected times follow the member's step and
-    horizon. The per-folder member lists (at most 52) are broadcast onto the
+    members those present there (``axes`` from ``ensemble.folder_axes``,
+    derived from ``clean`` when not given); expected times follow the
+    member's step and horizon. The per-folder member lists (at most 52) are broadcast onto the
     reaches; expected and present rows merge by a union and an aggregation on
     the reach partitioning.
     """
-    members = clean.groupBy("cycle", "vpu").agg(F.collect_set("ensemble").alias("members"))
+    if axes is None:
+        members = clean.groupBy("cycle", "vpu").agg(F.collect_set("ensemble").alias("members"))
+    else:
+        members = axes.select("cycle", "vpu", "members")
     reaches = clean.select("cycle", "vpu", "rivid").distinct()
     pairs = attach_group_values(reaches, members, ["cycle", "vpu"]).select(
         "cycle", "vpu", "rivid", F.explode("members").alias("ensemble")

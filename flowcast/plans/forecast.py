@@ -11,7 +11,7 @@ from .. import sinks
 from ..functions.times import wall_clock
 from ..operators import ensemble, products, quality, record, state
 from ..session import cut_lineage
-from ..sources.members import clean_member_rows, quarantined_rows
+from ..sources.members import clean_member_rows, latest_delivery, parsed_member_rows, quarantined_rows
 from ..sources.tables import read_table
 
 
@@ -93,9 +93,15 @@ def ensemble_stack_job(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.ensemble_stack(clean_members(spark, folder))
 
 
+def _clean_and_axes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Clean member rows and the per-folder member and time axes, from one parse of the file names."""
+    parsed = parsed_member_rows(read_table(spark, folder, "member_flow"))
+    return latest_delivery(parsed.repartition("rivid")), ensemble.folder_axes(parsed)
+
+
 def forecast_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """All 52 members of every cycle and VPU on the union of their time axes."""
-    return ensemble.forecast_cube(clean_members(spark, folder))
+    return ensemble.forecast_cube(*_clean_and_axes(spark, folder))
 
 
 def sim_length_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +116,7 @@ def time_axis_valid_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_flow_steps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast steps each member should have delivered for each reach but did not."""
-    return quality.missing_flow_steps(clean_members(spark, folder))
+    return quality.missing_flow_steps(*_clean_and_axes(spark, folder))
 
 
 def add_lat_lon_z_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +141,10 @@ def daily_forecast_cycle(
     initial states, cube); the returned table counts the rows of each product
     per (cycle, vpu).
     """
-    members = read_table(spark, folder, "member_flow")
-    clean = clean_member_rows(members)
+    parsed = parsed_member_rows(read_table(spark, folder, "member_flow"))
     if cycle is not None:
-        clean = clean.filter(F.col("cycle") == wall_clock(cycle))
+        parsed = parsed.filter(F.col("cycle") == wall_clock(cycle))
+    clean = latest_delivery(parsed.repartition("rivid"))
     nces = cut_lineage(ensemble.ensemble_mean(clean))
     rp = read_table(spark, folder, "return_periods")
     map_table = products.map_style(nces, rp)
@@ -153,7 +159,7 @@ def daily_forecast_cycle(
         sinks.write_warnings(warnings, f"{root}/warnings")
         sinks.write_record(record.record_upsert(nces), f"{root}/record")
         sinks.write_states(states, f"{root}/qinit")
-        sinks.write_cube(ensemble.forecast_cube(clean), f"{root}/cube")
+        sinks.write_cube(ensemble.forecast_cube(clean, ensemble.folder_axes(parsed)), f"{root}/cube")
     keys = ["cycle", "vpu"]
     counts = [
         nces.groupBy(*keys).agg(F.countDistinct("rivid").alias("n_reaches"), F.count("*").alias("n_mean_rows")),
