@@ -141,7 +141,12 @@ def daily_forecast_cycle(
     initial states, cube); the returned table counts the rows of each product
     per (cycle, vpu).
     """
-    parsed = parsed_member_rows(read_table(spark, folder, "member_flow"))
+    members = read_table(spark, folder, "member_flow")
+    if cycle is not None:
+        # The cycle folder is part of every file name: this test reaches the
+        # scan, so other cycles' rows are dropped before the join and shuffle.
+        members = members.filter(F.col("source_file").contains(cycle.strftime("/%Y%m%d.%H/")))
+    parsed = parsed_member_rows(members)
     if cycle is not None:
         parsed = parsed.filter(F.col("cycle") == wall_clock(cycle))
     clean = latest_delivery(parsed.repartition("rivid"))

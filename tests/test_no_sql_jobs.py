@@ -88,3 +88,11 @@ def test_daily_cycle_counts_agree_with_the_single_jobs(spark, sf_small):
     assert totals.n_map_rows == forecast.map_style_table_job(spark, sf_small).count()
     assert totals.n_warnings == forecast.forecast_warnings_job(spark, sf_small).count()
     assert totals.n_states == forecast.init_flows_job(spark, sf_small).count()
+
+
+def test_daily_cycle_for_one_cycle_keeps_only_that_cycle(spark, sf_small):
+    one = dt.datetime(2026, 6, 3)
+    summary = forecast.daily_forecast_cycle(spark, sf_small, cycle=one).collect()
+    assert summary and {r.cycle for r in summary} == {one}
+    full = {(r.cycle, r.vpu): r.n_map_rows for r in forecast.daily_forecast_cycle(spark, sf_small).collect()}
+    assert all(full[(r.cycle, r.vpu)] == r.n_map_rows for r in summary)
