@@ -304,3 +304,19 @@ UNION ALL
 SELECT DISTINCT vpu, rivid, 'network_only' AS side FROM connectivity WHERE rivid NOT IN (SELECT rivid FROM fr)
 """
 )
+
+MEMBER_QUARANTINE_SQL = r"""
+SELECT source_file, rivid, time, qout, landed_at FROM member_flow
+WHERE NOT regexp_matches(source_file, '(?:^|/)(\d{8})\.(\d{2})/Qout_(\d+)_(\d+)\.nc$')
+   OR try_strptime(regexp_extract(source_file, '(\d{8}\.\d{2})/Qout_\d+_\d+\.nc$', 1), '%Y%m%d.%H') IS NULL
+"""
+
+SHORT_STATE_SERIES_SQL = (
+    "WITH "
+    + ENSEMBLE_MEAN_CTE
+    + r""",
+per_reach AS (SELECT cycle, vpu, rivid, count(*) AS n FROM nces GROUP BY cycle, vpu, rivid)
+SELECT cycle, vpu, min(n) AS min_steps, count(*) FILTER (WHERE n <= 7) AS short_reaches
+FROM per_reach GROUP BY cycle, vpu HAVING min(n) <= 7
+"""
+)

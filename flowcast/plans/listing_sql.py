@@ -240,3 +240,17 @@ SELECT day, day - 1 AS prev1, day - 2 AS prev2, day + 1 AS next1,
 FROM days
 """
 )
+
+UNPARSED_CYCLE_DIRS_SQL = r"""
+SELECT path FROM file_listing
+WHERE is_dir AND regexp_full_match(path, '(forcing|outputs)/[^/]+')
+  AND NOT regexp_matches(regexp_extract(path, '[^/]+$'), '\d{8}\.\d{2}')
+"""
+
+MISSING_REQUIRED_INPUTS_SQL = (
+    "WITH picks AS ("
+    + PICK_INPUTS_SQL
+    + r""")
+SELECT vpu_dir, list_sort(list(role)) AS missing_roles FROM picks WHERE NOT ok GROUP BY vpu_dir
+"""
+)

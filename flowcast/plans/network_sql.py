@@ -132,3 +132,11 @@ SELECT matched.date, matched.comid, matched.flow_cms
 FROM matched JOIN complete USING (comid, site)
 """
 )
+
+UNMATCHED_GAUGE_SERIES_SQL = (
+    "WITH m AS ("
+    + GAUGE_TO_REACH_SQL
+    + r""")
+SELECT site FROM m WHERE comid IS NULL
+"""
+)

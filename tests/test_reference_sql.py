@@ -68,6 +68,11 @@ CASES = [
     ("missing_member_steps", network.missing_member_steps_job, network_sql.MISSING_MEMBER_STEPS_SQL),
     ("gauge_to_reach", network.gauge_to_reach_job, network_sql.GAUGE_TO_REACH_SQL),
     ("gauge_daily_matrix", network.gauge_daily_matrix_job, network_sql.GAUGE_DAILY_MATRIX_SQL),
+    ("member_quarantine", forecast.quarantine_job, forecast_sql.MEMBER_QUARANTINE_SQL),
+    ("short_state_series", forecast.short_state_series_job, forecast_sql.SHORT_STATE_SERIES_SQL),
+    ("unparsed_cycle_dirs", listing.unparsed_cycle_dirs_job, listing_sql.UNPARSED_CYCLE_DIRS_SQL),
+    ("missing_required_inputs", listing.missing_required_inputs_job, listing_sql.MISSING_REQUIRED_INPUTS_SQL),
+    ("unmatched_gauge_series", network.unmatched_gauge_series_job, network_sql.UNMATCHED_GAUGE_SERIES_SQL),
 ]
 
 # Jobs that must fail on the irregular copy of the tables:
