@@ -145,8 +145,11 @@ def resample(flow: DataFrame, freq: str, mode: str) -> DataFrame:
         raise ValueError(f"unsupported mode {mode!r}; use mean or max")
     unit, seconds = parse_frequency(freq)
     rows = unique_flow(flow)
-    origin = F.date_trunc("day", rows.agg(F.min("time")).scalar()).cast("timestamp_ntz")
-    last = rows.agg(F.max("time")).scalar()
+    # The span comes from the raw rows: repeats do not move it, and the scalar
+    # aggregates then need no shuffle of their own.
+    span = flow.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
+    origin = F.date_trunc("day", span.select("lo").scalar()).cast("timestamp_ntz")
+    last = span.select("hi").scalar()
     first_bin = origin if unit != "MS" else F.date_trunc("month", origin).cast("timestamp_ntz")
     last_bin = _bin_start(last, origin, freq)
     step = F.expr("INTERVAL 1 MONTH") if unit == "MS" else F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))

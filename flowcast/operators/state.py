@@ -89,9 +89,13 @@ def seasonal_state(hist: DataFrame, connect: DataFrame, date: dt.date, half_wind
     leap = F.dayofmonth(F.last_day(F.make_date(F.year(t), F.lit(2), F.lit(1)))) == 29
     doy = F.dayofyear(t)
     y = F.when(leap & (doy > 60), doy - 1).otherwise(doy)
-    rows = unique_flow(hist).filter(F.col("qout").isNotNull() & (y >= d - half_window) & (y < d + half_window))
+    in_season = F.col("qout").isNotNull() & (y >= d - half_window) & (y < d + half_window)
+    rows = unique_flow(hist).filter(in_season)
     means = rows.groupBy("rivid").agg(F.avg("qout").alias("qinit"))
-    matched = rows.agg(F.count("*")).scalar()
+    # Whether any row matches does not depend on repeats, so the check counts
+    # the raw rows: a filtered scan with a map-side count, no shuffle of rows.
+    raw = hist.select("time", nan_to_null("qout").alias("qout"))
+    matched = raw.filter(in_season).agg(F.count("*")).scalar()
     out = reorder_to_network(connect, means)
     check = F.assert_true(matched > 0, F.lit(f"no historical flow within the season of {date.isoformat()}"))
     return out.filter(F.coalesce(check.cast("boolean"), F.lit(True)))
