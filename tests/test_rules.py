@@ -355,3 +355,15 @@ def test_partition_ranges_cover_every_item_once_in_order(spark, n, groups):
     d = n / groups
     expect = [(i, next(g for g in range(groups) if round(d * g) <= i < round(d * (g + 1)))) for i in range(n)]
     assert got == expect  # Python's round halves to even, as the rule asks
+
+
+def test_calendar_rejects_bad_months_and_too_negative_days(spark):
+    start = F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz")
+    stop = F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz")
+    with pytest.raises(ValueError):
+        calendar.calendar_sequence(spark, start, stop, calendar.Pattern(months=(13,))).collect()
+    with pytest.raises(Exception, match="out of range"):
+        calendar.calendar_sequence(spark, start, stop, calendar.Pattern(monthdays=(-30,))).collect()
+    # a day that does not exist in a month (30 February) is skipped, not an error
+    got = calendar.calendar_sequence(spark, start, stop, calendar.Pattern(monthdays=(30,))).collect()
+    assert got == []
