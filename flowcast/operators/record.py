@@ -44,21 +44,23 @@ def record_upsert(nces: DataFrame) -> DataFrame:
     A grid time takes the value of the latest cycle whose first day covers
     it, NULL if none; the result does not depend on the order cycles arrive.
     Reaches of a (vpu, year) are those in that VPU's mean of any cycle of the
-    year. Values and the grid merge by a union and an aggregation on the
-    reach partitioning of the mean, so the grid never shuffles.
+    year. The grid itself is never shuffled: each reach-year lists the grid
+    times it has values for (at most the 2928 steps of a year), and only the
+    other grid times are generated, as NULL rows, next to the value rows.
     """
     all_rows, day_one = first_day_means(nces)
-    values = (
-        day_one.groupBy("vpu", "year", "rivid", "time")
-        .agg(F.max_by("qout", "cycle").alias("qout"))
-    )
-    reaches = all_rows.select("vpu", "year", "rivid").distinct()
-    grid = record_grid(reaches).withColumn("qout", F.lit(None).cast("double"))
-    return (
-        values.unionByName(grid)
-        .groupBy("vpu", "year", "rivid", "time")
-        .agg(F.max("qout").alias("qout"))
+    keys = ["vpu", "year", "rivid"]
+    values = day_one.groupBy(*keys, "time").agg(F.max_by("qout", "cycle").alias("qout"))
+    covered = values.groupBy(*keys).agg(F.collect_list("time").alias("_have"))
+    reaches = all_rows.select(*keys).distinct()
+    jan1 = F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    dec31 = F.make_timestamp_ntz(F.col("year"), F.lit(12), F.lit(31), F.lit(21), F.lit(0), F.lit(0))
+    grid = F.sequence(jan1, dec31, F.expr("INTERVAL 3 HOURS"))
+    have = F.coalesce(F.col("_have"), F.array().cast("array<timestamp_ntz>"))
+    empty = reaches.join(covered, keys, "left").select(
+        *keys, F.explode(F.array_except(grid, have)).alias("time"), F.lit(None).cast("double").alias("qout")
     )
+    return values.select(*keys, "time", "qout").unionByName(empty)
 
 
 def latest_cycle(rows: DataFrame, key: list[str]) -> DataFrame:
