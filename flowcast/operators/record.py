@@ -38,31 +38,41 @@ def record_grid(reaches: DataFrame) -> DataFrame:
     )
 
 
-def record_upsert(nces: DataFrame) -> DataFrame:
-    """Record rows ``(vpu, year, rivid, time, qout)`` from the means of all cycles.
+RECORD_KEYS = ("vpu", "year", "rivid")
 
-    A grid time takes the value of the latest cycle whose first day covers
-    it, NULL if none; the result does not depend on the order cycles arrive.
-    Reaches of a (vpu, year) are those in that VPU's mean of any cycle of the
-    year. The grid itself is never shuffled: each reach-year lists the grid
-    times it has values for (at most the 2928 steps of a year), and only the
-    other grid times are generated, as NULL rows, next to the value rows.
+
+def assemble_record(values: DataFrame, reaches: DataFrame) -> DataFrame:
+    """Full record rows from the grid values ``(vpu, year, rivid, time, qout)`` and the reach-years.
+
+    The grid itself is never shuffled: each reach-year lists the grid times
+    it has values for (at most the 2928 steps of a year), and only the other
+    grid times are generated, as NULL rows, next to the value rows.
     """
-    all_rows, day_one = first_day_means(nces)
-    keys = ["vpu", "year", "rivid"]
-    values = day_one.groupBy(*keys, "time").agg(F.max_by("qout", "cycle").alias("qout"))
+    keys = list(RECORD_KEYS)
     covered = values.groupBy(*keys).agg(F.collect_list("time").alias("_have"))
-    reaches = all_rows.select(*keys).distinct()
     jan1 = F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     dec31 = F.make_timestamp_ntz(F.col("year"), F.lit(12), F.lit(31), F.lit(21), F.lit(0), F.lit(0))
     grid = F.sequence(jan1, dec31, F.expr("INTERVAL 3 HOURS"))
     have = F.coalesce(F.col("_have"), F.array().cast("array<timestamp_ntz>"))
-    empty = reaches.join(covered, keys, "left").select(
+    empty = reaches.select(*keys).distinct().join(covered, keys, "left").select(
         *keys, F.explode(F.array_except(grid, have)).alias("time"), F.lit(None).cast("double").alias("qout")
     )
     return values.select(*keys, "time", "qout").unionByName(empty)
 
 
+def record_upsert(nces: DataFrame) -> DataFrame:
+    """Record rows ``(vpu, year, rivid, time, qout)`` from the means of all cycles.
+
+    A grid time takes the value of the latest cycle whose first day covers
+    it, NULL if none; the result does not depend on the order cycles arrive.
+    Reaches of a (vpu, year) are those in that VPU's mean of any cycle of the
+    year.
+    """
+    all_rows, day_one = first_day_means(nces)
+    values = day_one.groupBy(*RECORD_KEYS, "time").agg(F.max_by("qout", "cycle").alias("qout"))
+    return assemble_record(values, all_rows)
+
+
 def latest_cycle(rows: DataFrame, key: list[str]) -> DataFrame:
     """Newest write wins per ``key`` (rows carry ``cycle`` and ``qout``)."""
     return rows.groupBy(*key).agg(F.max_by("qout", "cycle").alias("qout"), F.max("cycle").alias("cycle"))
