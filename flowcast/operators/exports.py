@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import fixed5, float32_text
 from .ordering import rank_within
 from .state import unique_flow
+from ..session import cut_lineage
 
 
 def _unique_raw(flow: DataFrame) -> DataFrame:
@@ -83,16 +84,23 @@ def export_ihg(flow: DataFrame, connections: DataFrame, times: DataFrame) -> Dat
     reach lacks a row at some time is skipped (see ``ihg_missing``).
     """
     conns = rank_within(connections, "vpu", "link_id", "k")
-    n_conn = conns.groupBy("vpu").agg(F.count("*").alias("n"))
     tsel = times.select("time").distinct()
     n_t = tsel.agg(F.count("*")).scalar()
-    vals = unique_flow(flow).join(F.broadcast(tsel), "time", "inner")
-    cells = conns.join(vals, "rivid", "inner")
-    bad = ihg_missing(connections, flow, times).select("vpu")
+    # One row per listed connection and selected time that has a value; the
+    # selected times are one row per time step and broadcast.
+    cells = cut_lineage(conns.join(unique_flow(flow).join(F.broadcast(tsel), "time", "inner"), "rivid", "inner"))
+    per_conn = conns.select("vpu", "rivid").join(
+        cells.groupBy("rivid").agg(F.countDistinct("time").alias("nt")), "rivid", "left"
+    )
+    per_vpu = per_conn.groupBy("vpu").agg(
+        F.count("*").alias("n"), F.min(F.coalesce(F.col("nt"), F.lit(0))).alias("min_nt")
+    )
+    # One row per VPU, materialised once: every part of the file reads it.
+    good = cut_lineage(per_vpu.filter(F.col("min_nt") >= n_t).select("vpu", "n", F.lit(n_t).alias("n_t")))
     per_time = (
-        cells.groupBy("vpu", "time")
+        cells.join(F.broadcast(good.select("vpu")), "vpu", "left_semi")
+        .groupBy("vpu", "time")
         .agg(F.array_sort(F.collect_list(F.struct("k", fixed5("qout").alias("txt")))).alias("cells"))
-        .join(F.broadcast(bad), "vpu", "left_anti")
     )
     t_rank = F.dense_rank().over(Window.partitionBy("vpu").orderBy("time"))
     inputs = per_time.select(
@@ -101,16 +109,15 @@ def export_ihg(flow: DataFrame, connections: DataFrame, times: DataFrame) -> Dat
         F.concat_ws(" ", F.lit("INPUT"), F.date_format("time", "yyyy MM dd HH mm"),
                     F.concat_ws(" ", F.transform("cells", lambda c: c["txt"]))).alias("line"),
     )
-    good = n_conn.join(F.broadcast(bad), "vpu", "left_anti")
     numpt = good.select("vpu", F.lit(1).cast("long").alias("line_no"), F.concat(F.lit("NUMPT "), F.col("n").cast("string")).alias("line"))
-    points = conns.join(F.broadcast(bad), "vpu", "left_anti").select(
+    points = conns.join(F.broadcast(good.select("vpu")), "vpu", "left_semi").select(
         "vpu",
         (F.col("k") + 2).alias("line_no"),
         F.concat_ws(" ", F.lit("POINT"), F.col("node_id").cast("string"), F.col("link_id").cast("string"),
                     F.format_string("%.1f", F.col("baseflow").cast("double"))).alias("line"),
     )
-    nrpds = good.select("vpu", (F.col("n") + 2).alias("line_no"), F.concat(F.lit("NRPDS "), F.lit(n_t).cast("string")).alias("line"))
-    body = inputs.join(good.select("vpu", "n"), "vpu").select("vpu", (F.col("n") + 2 + F.col("_tr")).alias("line_no"), "line")
+    nrpds = good.select("vpu", (F.col("n") + 2).alias("line_no"), F.concat(F.lit("NRPDS "), F.col("n_t").cast("string")).alias("line"))
+    body = inputs.join(F.broadcast(good.select("vpu", "n")), "vpu").select("vpu", (F.col("n") + 2 + F.col("_tr")).alias("line_no"), "line")
     out = numpt.unionByName(points).unionByName(nrpds).unionByName(body)
     return out.select("vpu", F.col("line_no").cast("int").alias("line_no"), "line")
 
