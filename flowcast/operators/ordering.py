@@ -59,7 +59,9 @@ def partition_ranges(items: DataFrame, order_cols: list[str], groups: int) -> Da
         raise ValueError("groups must be at least 1")
     idx = ordered_index(items, order_cols, "item_index")
     n = idx.agg(F.count("*")).scalar()
-    d = n.cast("double") / F.lit(float(groups))
+    # The group width is one scalar; held in a column it is computed once.
+    idx = idx.withColumn("_d", n.cast("double") / F.lit(float(groups)))
+    d = F.col("_d")
     i = F.col("item_index")
 
     def bound(g):
@@ -69,4 +71,4 @@ def partition_ranges(items: DataFrame, order_cols: list[str], groups: int) -> Da
     g1 = F.when(bound(g0) > i, g0 - 1).otherwise(g0)
     g2 = F.when(bound(g1) > i, g1 - 1).otherwise(g1)
     g3 = F.when((g2 < groups - 1) & (bound(g2 + 1) <= i), g2 + 1).otherwise(g2)
-    return idx.withColumns({"item_index": i.cast("long"), "grp": g3.cast("int")})
+    return idx.withColumns({"item_index": i.cast("long"), "grp": g3.cast("int")}).drop("_d")
