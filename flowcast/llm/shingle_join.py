@@ -10,12 +10,13 @@ prefix tokens with a candidate before the two sets are compared in full.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.llm.components import connected_components
@@ -31,12 +32,19 @@ TASK_SHINGLES = 1 << 20
 TASK_MEMBERS = 1024
 
 
+class Frequencies(NamedTuple):
+    """Estimated document frequency of each hash bucket, and the mean over all buckets."""
+
+    buckets: np.ndarray
+    usual: float
+
+
 def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     """Fewest tokens that a set of ``n`` shares with any set at ``percent`` similarity."""
     return -(-n * percent // 100)
 
 
-def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
+def token_frequencies(docs: DataFrame, width: int) -> Frequencies:
     """Document frequencies of shingles, added up in ``2**SKETCH_BITS`` hash buckets over all documents.
 
     The estimate only orders tokens, so shared buckets cost time, not results.
@@ -67,10 +75,10 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     out = np.zeros((SKETCH_ROWS, per_row), np.int64)
     for row in parts.groupBy("part").applyInPandas(add, schema).collect():
         out[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return out.reshape(-1)
+    return Frequencies(out.reshape(-1), float(out.mean()))
 
 
-def choose_prefix(tokens: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def choose_prefix(tokens: np.ndarray, frequencies: Frequencies, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a sorted token set and the number of prefix tokens that a partner must share.
 
     Each further match lengthens the prefix by one token. The number of
@@ -81,17 +89,16 @@ def choose_prefix(tokens: np.ndarray, frequencies: np.ndarray, percent: int) ->
     n = len(tokens)
     if not n:
         return tokens, 1
-    usual = frequencies.mean()
-    estimate = frequencies[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+    estimate = frequencies.buckets[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     order = np.argsort(estimate, kind="stable")  # ties stay in order of the token, the same in all sets
     shortest = n - int(least_overlap(n, percent)) + 1
     matches = np.arange(1, min(MOST_MATCHES, n - shortest + 1) + 1)
-    others = np.cumsum(np.maximum(estimate[order] - usual, 0))[shortest - 1 + matches - 1]
+    others = np.cumsum(np.maximum(estimate[order] - frequencies.usual, 0))[shortest - 1 + matches - 1]
     best = int(np.argmin(shortest - 1 + matches + VERIFY_COST * others / matches)) + 1
     return tokens[order[: shortest - 1 + best]], best
 
 
-def shingle_table(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
+def shingle_table(docs: DataFrame, frequencies: Frequencies, width: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, set_a, set_b, prefix)``: size, 128-bit fingerprint and prefix of each set."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -119,7 +126,7 @@ def shingle_table(docs: DataFrame, frequencies: np.ndarray, width: int, percent:
 
 
 def compare_sets(
-    sets: list[np.ndarray], side: np.ndarray, frequencies: np.ndarray, percent: int
+    sets: list[np.ndarray], side: np.ndarray, frequencies: Frequencies, percent: int
 ) -> Iterator[tuple[int, int]]:
     """Index pairs of similar sets, each pair once; sets on the same side (0 or 1) are not compared, -1 is no side."""
     picked = [choose_prefix(s, frequencies, percent) for s in sets]
@@ -200,9 +207,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .groupBy(*same)
         .agg(F.min("doc_id").alias("leader"), F.count_distinct("doc_id").alias("copies"), F.first("prefix").alias("prefix"))
     )
-    posted = distinct.select("leader", F.explode("prefix").alias("token"))
-    hubs = posted.groupBy("token").agg(F.min("leader").alias("hub"), F.max("leader").alias("last")).where("hub != last")
-    meets = posted.join(hubs, "token").where("leader != hub").select(F.col("leader").alias("a"), F.col("hub").alias("b"))
+    # Similar sets have similar sizes, so a token only brings together sets of
+    # one size class or the next; its rows are two numbers each.
+    size_class = F.floor(F.log("n_shingles") / float(np.log(100 / percent)))
+    posted = distinct.select("leader", F.explode(F.array(size_class, size_class + 1)).alias("class"), "prefix")
+    posted = posted.select("leader", F.explode("prefix").alias("token"), "class").select("leader", F.xxhash64("token", "class").alias("token"))
+    meets = posted.select(F.col("leader").alias("a"), F.min("leader").over(Window.partitionBy("token")).alias("b"))
     clusters = connected_components(meets).withColumnRenamed("component", "cluster")
 
     # Small clusters share tasks; a cluster over the task size is cut into parts, and each pair of parts is a task.
