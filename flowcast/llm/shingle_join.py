@@ -2,21 +2,20 @@
 
 Two documents whose shingle sets are similar enough must share tokens among
 the rarest of each. The join therefore looks only at a prefix of each set,
-rarest tokens first. A document whose prefix holds frequent tokens would meet
-many candidates; it takes a longer prefix and in return must share more
-prefix tokens with a candidate before the two sets are compared in full.
+rarest tokens first. Most documents meet no other there and are done. One that
+does would cost comparisons; it takes a longer prefix and in return must share
+more prefix tokens with a candidate before the two sets are compared in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.llm.components import connected_components
@@ -26,25 +25,17 @@ from flowcast.session import cut_lineage
 SKETCH_BITS = 20
 SKETCH_ROWS = 64
 PARTIAL_SKETCHES = 1024
-MOST_MATCHES = 8
-VERIFY_COST = 20.0
 TASK_SHINGLES = 1 << 20
 TASK_MEMBERS = 1024
+BROADCAST_MEMBERS = 1 << 20
 
 
-class Frequencies(NamedTuple):
-    """Estimated document frequency of each hash bucket, and the mean over all buckets."""
+def spare_tokens(n, percent: int):
+    """Most tokens of a set of size ``n`` that a similar set can lack; works for numbers, arrays and columns."""
+    return n * (100 - percent) // 100 if not isinstance(n, Column) else F.floor(n * (100 - percent) / 100)
 
-    buckets: np.ndarray
-    usual: float
 
-
-def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """Fewest tokens that a set of ``n`` shares with any set at ``percent`` similarity."""
-    return -(-n * percent // 100)
-
-
-def token_frequencies(docs: DataFrame, width: int) -> Frequencies:
+def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """Document frequencies of shingles, added up in ``2**SKETCH_BITS`` hash buckets over all documents.
 
     The estimate only orders tokens, so shared buckets cost time, not results.
@@ -75,30 +66,21 @@ def token_frequencies(docs: DataFrame, width: int) -> Frequencies:
     out = np.zeros((SKETCH_ROWS, per_row), np.int64)
     for row in parts.groupBy("part").applyInPandas(add, schema).collect():
         out[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return Frequencies(out.reshape(-1), float(out.mean()))
+    return out.reshape(-1)
 
 
-def choose_prefix(tokens: np.ndarray, frequencies: Frequencies, percent: int) -> tuple[np.ndarray, int]:
-    """The prefix of a sorted token set and the number of prefix tokens that a partner must share.
+def long_prefix(tokens: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest tokens of a sorted set, rarest first: twice those that a similar set can lack, and one more.
 
-    Each further match lengthens the prefix by one token. The number of
-    matches is the one with the least estimated cost: prefix tokens to look
-    up, and candidates to compare, which are the other documents that hold
-    prefix tokens, divided by the matches that each of them needs.
+    Similar sets share a token among the first half and one more of each, and
+    of the whole prefixes at least as many as that half has.
     """
-    n = len(tokens)
-    if not n:
-        return tokens, 1
-    estimate = frequencies.buckets[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+    estimate = frequencies[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     order = np.argsort(estimate, kind="stable")  # ties stay in order of the token, the same in all sets
-    shortest = n - int(least_overlap(n, percent)) + 1
-    matches = np.arange(1, min(MOST_MATCHES, n - shortest + 1) + 1)
-    others = np.cumsum(np.maximum(estimate[order] - frequencies.usual, 0))[shortest - 1 + matches - 1]
-    best = int(np.argmin(shortest - 1 + matches + VERIFY_COST * others / matches)) + 1
-    return tokens[order[: shortest - 1 + best]], best
+    return tokens[order[: 2 * spare_tokens(len(tokens), percent) + 1]]
 
 
-def shingle_table(docs: DataFrame, frequencies: Frequencies, width: int, percent: int) -> DataFrame:
+def shingle_table(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, set_a, set_b, prefix)``: size, 128-bit fingerprint and prefix of each set."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -110,7 +92,7 @@ def shingle_table(docs: DataFrame, frequencies: Frequencies, width: int, percent
                     sizes.append(len(tokens))
                     a.append(int(tokens.sum(dtype=np.uint64).view(np.int64)))
                     b.append(int(np.bitwise_xor.reduce(tokens * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(7)).view(np.int64)) if len(tokens) else 0)
-                    prefixes.append(choose_prefix(tokens, shared.value, percent)[0].view(np.int64))
+                    prefixes.append(long_prefix(tokens, shared.value, percent).view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -126,20 +108,20 @@ def shingle_table(docs: DataFrame, frequencies: Frequencies, width: int, percent
 
 
 def compare_sets(
-    sets: list[np.ndarray], side: np.ndarray, frequencies: Frequencies, percent: int
+    sets: list[np.ndarray], side: np.ndarray, frequencies: np.ndarray, percent: int
 ) -> Iterator[tuple[int, int]]:
     """Index pairs of similar sets, each pair once; sets on the same side (0 or 1) are not compared, -1 is no side."""
-    picked = [choose_prefix(s, frequencies, percent) for s in sets]
-    need = np.array([k for _, k in picked])
+    picked = [long_prefix(s, frequencies, percent) for s in sets]
     sizes = np.array([len(s) for s in sets])
+    need = spare_tokens(sizes, percent) + 1
     first = np.concatenate([[0], np.cumsum(sizes)])
     tokens, where = np.unique(np.concatenate(sets), return_inverse=True)
-    owners = np.repeat(np.arange(len(sets)), [len(p) for p, _ in picked])
-    held = np.searchsorted(tokens, np.concatenate([p for p, _ in picked]))
+    owners = np.repeat(np.arange(len(sets)), [len(p) for p in picked])
+    held = np.searchsorted(tokens, np.concatenate(picked))
     order = np.argsort(held, kind="stable")
     owners, posted = owners[order], np.searchsorted(held[order], np.arange(len(tokens) + 1))
     marked = np.zeros(len(tokens), bool)
-    for i, (prefix, _) in enumerate(picked):
+    for i, prefix in enumerate(picked):
         met = [owners[posted[t] : posted[t + 1]] for t in np.searchsorted(tokens, prefix)]
         shared = np.bincount(np.concatenate(met), minlength=len(sets)) if met else np.zeros(len(sets), int)
         near = (shared >= np.minimum(need, need[i])) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
@@ -185,6 +167,33 @@ def compare_groups(width: int, percent: int, shared) -> Callable[[pa.Table], pa.
     return compare
 
 
+def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the leaders of ``sets (leader, n_shingles, prefix)`` that join all similar sets.
+
+    Similar sets have similar sizes, so a token only brings together sets of
+    one size class or the next. Sets that share a token of their short
+    prefixes go on with their long ones, and of those only sets that share
+    enough tokens with others stay. Rows are a few numbers each.
+    """
+    size_class = F.floor(F.log("n_shingles") / float(np.log(100 / percent)))
+    spare = spare_tokens(F.col("n_shingles"), percent)
+    least = spare_tokens(F.ceil(F.col("n_shingles") * percent / 100), percent) + 1
+    sets = sets.select("leader", "prefix", spare.alias("spare"), least.alias("least"), F.explode(F.array(size_class, size_class + 1)).alias("class"))
+    together = Window.partitionBy("token")
+
+    def posted(rows: DataFrame, prefix: Column) -> DataFrame:
+        rows = rows.select("leader", "class", "least", F.explode(prefix).alias("token"))
+        return rows.withColumn("token", F.xxhash64("token", "class"))
+
+    short = posted(sets, F.slice("prefix", 1, (F.col("spare") + 1).cast("int"))).select("leader", "token")
+    met = short.withColumn("n", F.count("*").over(together)).where("n > 1").select("leader").distinct()
+    busy = posted(sets.join(cut_lineage(met), "leader"), F.col("prefix"))
+    shared = cut_lineage(busy.withColumn("n", F.count("*").over(together)).where("n > 1").drop("n"))
+    enough = shared.groupBy("leader", "class", "least").agg(F.count("*").alias("n")).where("n >= least").select("leader", "class")
+    left = shared.join(enough, ["leader", "class"])
+    return left.select(F.col("leader").alias("a"), F.min("leader").over(together).alias("b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs (doc_id, text, ...)``.
 
@@ -207,13 +216,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .groupBy(*same)
         .agg(F.min("doc_id").alias("leader"), F.count_distinct("doc_id").alias("copies"), F.first("prefix").alias("prefix"))
     )
-    # Similar sets have similar sizes, so a token only brings together sets of
-    # one size class or the next; its rows are two numbers each.
-    size_class = F.floor(F.log("n_shingles") / float(np.log(100 / percent)))
-    posted = distinct.select("leader", F.explode(F.array(size_class, size_class + 1)).alias("class"), "prefix")
-    posted = posted.select("leader", F.explode("prefix").alias("token"), "class").select("leader", F.xxhash64("token", "class").alias("token"))
-    meets = posted.select(F.col("leader").alias("a"), F.min("leader").over(Window.partitionBy("token")).alias("b"))
-    clusters = connected_components(meets).withColumnRenamed("component", "cluster")
+    clusters = connected_components(candidate_links(distinct, percent)).withColumnRenamed("component", "cluster")
 
     # Small clusters share tasks; a cluster over the task size is cut into parts, and each pair of parts is a task.
     members = cut_lineage(clusters.join(distinct.drop("prefix", "set_a", "set_b"), clusters["node"] == distinct["leader"]).drop("node"))
@@ -237,8 +240,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     compare = compare_groups(width, percent, spark.sparkContext.broadcast(frequencies))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    few = members.count() <= BROADCAST_MEMBERS
     found = cut_lineage(
-        texts.join(placed, "doc_id").groupBy("task").applyInArrow(compare, "doc_id long, root long, links long, split boolean")
+        texts.join(F.broadcast(placed) if few else placed, "doc_id").groupBy("task").applyInArrow(compare, "doc_id long, root long, links long, split boolean")
     )
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("split").select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
