@@ -28,6 +28,7 @@ PARTIAL_SKETCHES = 1024
 TASK_SHINGLES = 1 << 20
 TASK_MEMBERS = 1024
 BROADCAST_MEMBERS = 1 << 20
+SHORT_MATCHES = 5
 
 
 def spare_tokens(n, percent: int):
@@ -70,14 +71,14 @@ def token_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def long_prefix(tokens: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest tokens of a sorted set, rarest first: twice those that a similar set can lack, and one more.
+    """The rarest tokens of a sorted set, rarest first: twice those that a similar set can lack, and ``SHORT_MATCHES``.
 
-    Similar sets share a token among the first half and one more of each, and
-    of the whole prefixes at least as many as that half has.
+    With ``d`` tokens that a similar set can lack, two similar sets share at
+    least ``k`` of their first ``d + k`` tokens, for every ``k``.
     """
     estimate = frequencies[(tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     order = np.argsort(estimate, kind="stable")  # ties stay in order of the token, the same in all sets
-    return tokens[order[: 2 * spare_tokens(len(tokens), percent) + 1]]
+    return tokens[order[: 2 * spare_tokens(len(tokens), percent) + SHORT_MATCHES]]
 
 
 def shingle_table(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -171,24 +172,28 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between the leaders of ``sets (leader, n_shingles, prefix)`` that join all similar sets.
 
     Similar sets have similar sizes, so a token only brings together sets of
-    one size class or the next. Sets that share a token of their short
-    prefixes go on with their long ones, and of those only sets that share
-    enough tokens with others stay. Rows are a few numbers each.
+    one size class or the next. Sets that share a few tokens of their short
+    prefixes with others go on with their long ones, and of those only sets
+    that share as many as a similar set would stay. Rows are a few numbers each.
     """
     size_class = F.floor(F.log("n_shingles") / float(np.log(100 / percent)))
     spare = spare_tokens(F.col("n_shingles"), percent)
-    least = spare_tokens(F.ceil(F.col("n_shingles") * percent / 100), percent) + 1
-    sets = sets.select("leader", "prefix", spare.alias("spare"), least.alias("least"), F.explode(F.array(size_class, size_class + 1)).alias("class"))
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)  # size of the smallest similar set
+    matches = lambda n: F.least(F.lit(SHORT_MATCHES), F.ceil(n * percent / 100))
+    sets = sets.select(
+        "leader", "prefix", (spare + matches(F.col("n_shingles"))).cast("int").alias("short"), matches(smallest).alias("few"),
+        (spare_tokens(smallest, percent) + 1).alias("least"), F.explode(F.array(size_class, size_class + 1)).alias("class"),
+    )
     together = Window.partitionBy("token")
 
-    def posted(rows: DataFrame, prefix: Column) -> DataFrame:
-        rows = rows.select("leader", "class", "least", F.explode(prefix).alias("token"))
-        return rows.withColumn("token", F.xxhash64("token", "class"))
+    def shared_tokens(prefix: Column, need: str, rows: DataFrame) -> DataFrame:
+        """Tokens of each set and class that another set holds too."""
+        rows = rows.select("leader", "class", need, F.explode(prefix).alias("token")).withColumn("token", F.xxhash64("token", "class"))
+        return rows.withColumn("n", F.count("*").over(together)).where("n > 1").drop("n")
 
-    short = posted(sets, F.slice("prefix", 1, (F.col("spare") + 1).cast("int"))).select("leader", "token")
-    met = short.withColumn("n", F.count("*").over(together)).where("n > 1").select("leader").distinct()
-    busy = posted(sets.join(cut_lineage(met), "leader"), F.col("prefix"))
-    shared = cut_lineage(busy.withColumn("n", F.count("*").over(together)).where("n > 1").drop("n"))
+    short = shared_tokens(F.slice("prefix", F.lit(1), F.col("short")), "few", sets)
+    met = short.groupBy("leader", "class", "few").agg(F.count("*").alias("n")).where("n >= few").select("leader", "class")
+    shared = cut_lineage(shared_tokens(F.col("prefix"), "least", sets.join(cut_lineage(met), ["leader", "class"])))
     enough = shared.groupBy("leader", "class", "least").agg(F.count("*").alias("n")).where("n >= least").select("leader", "class")
     left = shared.join(enough, ["leader", "class"])
     return left.select(F.col("leader").alias("a"), F.min("leader").over(together).alias("b"))
