@@ -30,7 +30,7 @@ ARC_SHARE = 1e-6
 ARC_GAIN = 1.5
 
 BLOCKS = (
-    "block string, doc_id array<long>, learn array<boolean>, n_tokens array<int>, tokens binary, "
+    "block long, doc_id array<long>, learn array<boolean>, n_tokens array<int>, tokens binary, "
     "words array<long>, counts array<int>"
 )
 
@@ -44,6 +44,15 @@ class Automaton(NamedTuple):
     failure: np.ndarray
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """Word numbers as one plane of low bytes, one of middle bytes and so on, which compress well."""
+    return np.ascontiguousarray(tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def unpack_tokens(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
 def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs ``(doc_id, learn, text)`` rows into blocks of about ``BLOCK_WORDS`` tokens with a vocabulary each."""
     part, done = TaskContext.get().partitionId(), 0
@@ -53,14 +62,16 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     hashes: list[np.ndarray] = []
 
     def block() -> pa.RecordBatch:
-        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        words, tokens, often = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-often, kind="stable")  # frequent words get small numbers
+        words, tokens = words[order], np.argsort(order)[tokens]
         n = np.concatenate(sizes)
         counted = tokens[np.repeat(np.array(learn, bool), n)]
         row = {
-            "block": f"{part}-{done}", "doc_id": ids, "learn": learn, "n_tokens": n, "tokens": tokens.astype(np.int32).tobytes(),
+            "block": (part << 32) + done, "doc_id": ids, "learn": learn, "n_tokens": n, "tokens": pack_tokens(tokens),
             "words": words.view(np.int64), "counts": np.bincount(counted, minlength=len(words)).astype(np.int32),
         }
-        types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
     for batch in batches:
@@ -79,14 +90,15 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield block()
 
 
-def position_contexts(row: dict, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def position_contexts(
+    words: np.ndarray, tokens: np.ndarray, n_tokens: np.ndarray, contexts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each token of a block, the context index of the token and of the one before it in its text; -1 is none."""
-    words = np.asarray(row["words"], np.int64).view(np.uint64)
     at = np.minimum(np.searchsorted(contexts, words), max(len(contexts) - 1, 0))
     known = np.where(contexts[at] == words, at, -1) if len(contexts) else np.full(len(words), -1)
-    here = known[np.frombuffer(row["tokens"], np.int32)]
+    here = known[tokens]
     before = np.concatenate([[-1], here[:-1]])
-    before[np.concatenate([[0], np.cumsum(row["n_tokens"])[:-1]])] = -1
+    before[np.concatenate([[0], np.cumsum(n_tokens)[:-1]])] = -1
     return here, before
 
 
@@ -96,9 +108,13 @@ def count_arcs(blocks: DataFrame, contexts: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                here, before = position_contexts(row, shared.value)
-                learn = np.repeat(np.array(row["learn"], bool), row["n_tokens"])
+            for k in range(batch.num_rows):
+                learn, n_tokens, tokens, words = (batch.column(c)[k] for c in range(4))
+                n_tokens = n_tokens.values.to_numpy()
+                here, before = position_contexts(
+                    words.values.to_numpy().view(np.uint64), unpack_tokens(tokens.as_py()), n_tokens, shared.value
+                )
+                learn = np.repeat(np.array(learn.as_py(), bool), n_tokens)
                 seen = learn & (here >= 0) & (before >= 0)
                 arcs, n = np.unique(before[seen] * len(shared.value) + here[seen], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"arc": pa.array(arcs, pa.int64()), "n": pa.array(n, pa.int64())})
@@ -121,10 +137,12 @@ def build_automaton(contexts: np.ndarray, counts: np.ndarray, arcs: np.ndarray,
     return Automaton(contexts, arcs, np.log10(share), failure)
 
 
-def traverse(model: Automaton, row: dict, word_weights: np.ndarray) -> np.ndarray:
+def traverse(
+    model: Automaton, words: np.ndarray, tokens: np.ndarray, n_tokens: np.ndarray, word_weights: np.ndarray
+) -> np.ndarray:
     """Log10 weight of each token of a block, read left to right from the state that the token before it leads to."""
-    here, state = position_contexts(row, model.contexts)
-    weight = word_weights[np.frombuffer(row["tokens"], np.int32)]
+    here, state = position_contexts(words, tokens, n_tokens, model.contexts)
+    weight = word_weights[tokens]
     if not len(model.contexts):
         return weight
     weight = weight + np.where(state >= 0, model.failure[state], 0)
@@ -156,7 +174,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     total = total or 0
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
-    frequent = counts.where(F.col("n") >= max(CONTEXT_SHARE * total, 2)).collect()
+    is_frequent = F.col("n") >= max(CONTEXT_SHARE * total, 2)
+    frequent = counts.where(is_frequent).collect()
     hashes = np.array([r["words"] for r in frequent], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     contexts, context_n = hashes[order], np.array([r["n"] for r in frequent], float)[order]
@@ -167,25 +186,27 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {c: batch.column(c)[k].as_py() for c in ("doc_id", "learn", "n_tokens", "tokens")}
-                row["words"] = batch.column("words")[k].values.to_numpy()
-                n = np.zeros(len(row["words"]))
-                if batch.column("known")[k].is_valid:
-                    known = batch.column("known")[k].values.flatten()
-                    n[known[0].to_numpy()] = known[1].to_numpy()
-                tokens = np.frombuffer(row["tokens"], np.int32)
-                first = np.concatenate([[0], np.cumsum(row["n_tokens"])[:-1]])
+                row = {c: batch.column(c)[k] for c in ("doc_id", "learn", "n_tokens", "tokens", "n_words", "known")}
+                n, hashes = np.zeros(row["n_words"].as_py()), np.zeros(row["n_words"].as_py(), np.uint64)
+                if row["known"].is_valid:
+                    at, found, frequent = (x.to_numpy() for x in row["known"].values.flatten())
+                    n[at], hashes[at] = found, frequent.view(np.uint64)
+                tokens, n_tokens = unpack_tokens(row["tokens"].as_py()), row["n_tokens"].values.to_numpy()
+                first = np.concatenate([[0], np.cumsum(n_tokens)[:-1]])
                 base = np.log10((n + 1) / (total + kinds + 1))
                 words = np.log10(np.where(n > 0, n - discount, discount * kinds) / total) if total else np.zeros(len(n))
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_id"], pa.int64()), "learned": pa.array(row["learn"], pa.bool_()),
-                    "n_tokens": pa.array(row["n_tokens"], pa.int64()),
+                    "doc_id": row["doc_id"].values, "learned": row["learn"].values,
+                    "n_tokens": pa.array(n_tokens, pa.int64()),
                     "n_known": pa.array(np.add.reduceat((n > 0)[tokens], first, dtype=np.int64)),
                     "train_tokens": pa.array([total] * len(first), pa.int64()),
                     "base_score": pa.array(np.add.reduceat(base[tokens], first)),
-                    "score": pa.array(np.add.reduceat(traverse(shared.value, row, words), first)),
+                    "score": pa.array(np.add.reduceat(traverse(shared.value, hashes, tokens, n_tokens, words), first)),
                 })
 
-    known = used.join(counts, "words").groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias("known"))
+    hashes_of_frequent = F.when(is_frequent, F.col("words")).otherwise(0)
+    known = used.select("block", "at", "words").join(counts, "words").select("block", F.struct("at", "n", hashes_of_frequent.alias("frequent")).alias("w"))
+    known = known.groupBy("block").agg(F.collect_list("w").alias("known"))
+    texts = blocks.select("block", "doc_id", "learn", "n_tokens", "tokens", F.size("words").alias("n_words"))
     result = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.drop("counts").join(known, "block", "left").mapInArrow(score, result)
+    return texts.join(known, "block", "left").mapInArrow(score, result)
