@@ -27,7 +27,7 @@ SKETCH_ROWS = 64
 PARTIAL_SKETCHES = 1024
 TASK_SHINGLES = 1 << 20
 TASK_MEMBERS = 1024
-BROADCAST_MEMBERS = 1 << 20
+BROADCAST_ROWS = 1 << 20
 SHORT_MATCHES = 5
 
 
@@ -168,6 +168,12 @@ def compare_groups(width: int, percent: int, shared) -> Callable[[pa.Table], pa.
     return compare
 
 
+def stored_side(rows: DataFrame) -> DataFrame:
+    """``rows`` written once, as the side of a join that is sent to every task if it has few enough rows."""
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between the leaders of ``sets (leader, n_shingles, prefix)`` that join all similar sets.
 
@@ -193,9 +199,9 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
 
     short = shared_tokens(F.slice("prefix", F.lit(1), F.col("short")), "few", sets)
     met = short.groupBy("leader", "class", "few").agg(F.count("*").alias("n")).where("n >= few").select("leader", "class")
-    shared = cut_lineage(shared_tokens(F.col("prefix"), "least", sets.join(cut_lineage(met), ["leader", "class"])))
+    shared = cut_lineage(shared_tokens(F.col("prefix"), "least", sets.join(stored_side(met), ["leader", "class"])))
     enough = shared.groupBy("leader", "class", "least").agg(F.count("*").alias("n")).where("n >= least").select("leader", "class")
-    left = shared.join(enough, ["leader", "class"])
+    left = shared.join(stored_side(enough), ["leader", "class"])
     return left.select(F.col("leader").alias("a"), F.min("leader").over(together).alias("b"))
 
 
@@ -245,9 +251,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     compare = compare_groups(width, percent, spark.sparkContext.broadcast(frequencies))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    few = members.count() <= BROADCAST_MEMBERS
     found = cut_lineage(
-        texts.join(F.broadcast(placed) if few else placed, "doc_id").groupBy("task").applyInArrow(compare, "doc_id long, root long, links long, split boolean")
+        texts.join(stored_side(placed), "doc_id").groupBy("task").applyInArrow(compare, "doc_id long, root long, links long, split boolean")
     )
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("split").select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
