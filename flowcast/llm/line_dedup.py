@@ -51,10 +51,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_content"))
     met = rows.join(marks, F.col("own_id").eqNullSafe(F.col("marked_id")) & (F.col("own_content") == F.col("marked_content")), "left")
-    lines = F.split("row.text", "\n")
+    # Columns of their own, so that a text is split once and not again for every line.
+    met = met.withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("row.text", "\n")))
     covered = F.array_distinct(F.flatten(F.transform("marks", lambda k: F.sequence(k, k + WINDOW_LINES - 1))))
-    met = met.withColumn("written", F.when(F.col("marks").isNotNull(), written_lines(lines))).withColumn("covered", covered)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.transform("covered", lambda k: F.get("written", k)))
-    text = F.when(F.col("marks").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))
+    met = met.withColumns({"written": written_lines(F.col("lines")), "covered": covered})
+    met = met.withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.transform("covered", lambda k: F.get("written", k))))
+    cleaned = F.array_join(F.transform("kept", lambda k: F.get("lines", k)), "\n")
+    text = F.when(F.col("marks").isNull(), F.col("row.text")).otherwise(cleaned)
     columns = [F.col(f"row.`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c != "n_removed_lines"]
     return met.select(*columns, F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed_lines"))

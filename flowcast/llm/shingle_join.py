@@ -225,12 +225,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     distinct = cut_lineage(
         sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*same)
-        .agg(F.min("doc_id").alias("leader"), F.count_distinct("doc_id").alias("copies"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("leader"), F.count_distinct("doc_id").alias("copies"))
     )
-    clusters = connected_components(candidate_links(distinct, percent)).withColumnRenamed("component", "cluster")
+    led = sets.select("n_shingles", "prefix", "doc_id").join(stored_side(distinct.select(F.col("leader").alias("doc_id"))), "doc_id")
+    clusters = connected_components(candidate_links(led.withColumnRenamed("doc_id", "leader"), percent)).withColumnRenamed("component", "cluster")
 
     # Small clusters share tasks; a cluster over the task size is cut into parts, and each pair of parts is a task.
-    members = cut_lineage(clusters.join(distinct.drop("prefix", "set_a", "set_b"), clusters["node"] == distinct["leader"]).drop("node"))
+    members = cut_lineage(clusters.join(distinct.drop("set_a", "set_b"), clusters["node"] == distinct["leader"]).drop("node"))
     weight = F.greatest(F.ceil(F.sum("n_shingles") / TASK_SHINGLES), F.ceil(F.count("*") / TASK_MEMBERS))
     large = members.groupBy("cluster").agg(weight.alias("parts")).where("parts > 1")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
