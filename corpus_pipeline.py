@@ -26,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes later occurrences of repeated passages, and documents of which nothing is left."""
-    cleaned = remove_repeated_lines(docs).where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
+    cleaned = cut_lineage(remove_repeated_lines(docs)).where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
     length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return cleaned.withColumns(length).select(docs.columns)
 
