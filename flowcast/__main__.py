@@ -67,7 +67,9 @@ def main(argv: list[str] | None = None) -> None:
             df.show(20, truncate=False)
     else:
         when = dt.datetime.strptime(args.cycle, "%Y-%m-%dT%H") if args.cycle else None
-        forecast.daily_forecast_cycle(spark, args.folder, args.out_root, when).show(100, truncate=False)
+        summary = forecast.daily_forecast_cycle(spark, args.folder, args.out_root, when)
+        summary.write.mode("overwrite").parquet(f"{args.out_root.rstrip('/')}/summary")
+        print(f"row counts of all products: {args.out_root.rstrip('/')}/summary")
 
 
 if __name__ == "__main__":

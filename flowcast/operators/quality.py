@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_folder
 from .joins import attach_group_values
 
 STEP_SECONDS_ENS = 10800  # members 1..51 every 3 hours
@@ -52,14 +53,14 @@ def reaches_without_location(clean: DataFrame, reaches: DataFrame) -> DataFrame:
 def add_lat_lon_z(clean: DataFrame, reaches: DataFrame) -> DataFrame:
     """Latitude, longitude and elevation of every forecast reach.
 
-    Raises, naming the reaches, when some forecast reach has no location; the
-    check runs before any row is returned.
+    Fails when some forecast reach has no location, and names a table in the
+    checkpoint folder that lists all of them.
     """
     missing = reaches_without_location(clean, reaches)
-    n_missing = missing.count()
-    if n_missing:
-        sample = [r.rivid for r in missing.orderBy("rivid").limit(50).collect()]
-        raise ValueError(f"{n_missing} forecast reaches have no location, e.g. {sample}")
+    if not missing.isEmpty():
+        path = work_folder(clean.sparkSession, "reaches-without-location")
+        missing.write.parquet(path)
+        raise ValueError(f"forecast reaches without a location; all of them are listed in {path}")
     loc = reaches.select(F.col("linkno").alias("rivid"), "lat", "lon", F.col("elevation").alias("z"))
     return forecast_reaches(clean).join(loc, "rivid", "inner").select("vpu", "rivid", "lat", "lon", "z")
 
@@ -216,7 +217,9 @@ def compare_tables(a: DataFrame, b: DataFrame, key: list[str], decimals: int = 2
 
     x = a.select(*key, *[r(c).alias(f"a_{c}") for c in nums], F.lit(1).alias("_a"))
     y = b.select(*key, *[r(c).alias(f"b_{c}") for c in nums], F.lit(1).alias("_b"))
-    j = x.join(y, key, "full")
+    # Rows that repeat a key meet one to one, in order of their values.
+    nth = lambda side: F.row_number().over(Window.partitionBy(*key).orderBy(*[f"{side}_{c}" for c in nums], f"_{side}"))
+    j = x.withColumn("_nth", nth("a")).join(y.withColumn("_nth", nth("b")), [*key, "_nth"], "full")
     mismatch = F.lit(False)
     for c in nums:
         mismatch = mismatch | ~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
@@ -237,10 +240,3 @@ def compare_tables(a: DataFrame, b: DataFrame, key: list[str], decimals: int = 2
         ((F.col("rows_a") == F.col("rows_b")) & F.lit(same_header) & (F.col("key_mismatches") == 0) & (F.col("value_mismatches") == 0)).alias("same"),
     )
 
-
-def fail_if_any(problems: DataFrame, what: str, sample: int = 20) -> None:
-    """Raise when ``problems`` has rows, naming how many and the first ``sample`` of them."""
-    first = problems.limit(sample).collect()
-    if first:
-        n = problems.count()
-        raise ValueError(f"{what}: {n} rows, e.g. {[tuple(r) for r in first]}")

@@ -60,6 +60,27 @@ def assemble_record(values: DataFrame, reaches: DataFrame) -> DataFrame:
     return values.select(*keys, "time", "qout").unionByName(empty)
 
 
+def record_contributions(nces: DataFrame) -> DataFrame:
+    """What each cycle adds to the record: ``vpu, year, cycle, rivid, time, qout``.
+
+    A value belongs to the year of its own time, so the first day of a cycle
+    of 31 December reaches into the next year. Every reach of a cycle also has
+    a row without a time, which keeps reaches without values in the record.
+    """
+    all_rows, day_one = first_day_means(nces)
+    keys = ["vpu", "year", "cycle", "rivid"]
+    on_grid = (F.hour("time") % RECORD_STEP_H == 0) & (F.minute("time") == 0) & (F.second("time") == 0)
+    values = day_one.filter(on_grid).withColumn("year", F.year("time")).select(*keys, "time", F.col("qout").cast("double").alias("qout"))
+    reaches = all_rows.select(*keys).distinct()
+    return values.unionByName(reaches.withColumns({"time": F.lit(None).cast("timestamp_ntz"), "qout": F.lit(None).cast("double")}))
+
+
+def record_from_contributions(contrib: DataFrame) -> DataFrame:
+    """The yearly record of every (vpu, year, reach): latest contributing cycle per grid time, NULL if none."""
+    values = contrib.filter(F.col("time").isNotNull()).groupBy(*RECORD_KEYS, "time").agg(F.max_by("qout", "cycle").alias("qout"))
+    return assemble_record(values, contrib)
+
+
 def record_upsert(nces: DataFrame) -> DataFrame:
     """Record rows ``(vpu, year, rivid, time, qout)`` from the means of all cycles.
 
@@ -68,9 +89,7 @@ def record_upsert(nces: DataFrame) -> DataFrame:
     Reaches of a (vpu, year) are those in that VPU's mean of any cycle of the
     year.
     """
-    all_rows, day_one = first_day_means(nces)
-    values = day_one.groupBy(*RECORD_KEYS, "time").agg(F.max_by("qout", "cycle").alias("qout"))
-    return assemble_record(values, all_rows)
+    return record_from_contributions(record_contributions(nces))
 
 
 def latest_cycle(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -145,7 +145,7 @@ def daily_forecast_cycle(
     if cycle is not None:
         # The cycle folder is part of every file name: this test reaches the
         # scan, so other cycles' rows are dropped before the join and shuffle.
-        members = members.filter(F.col("source_file").contains(cycle.strftime("/%Y%m%d.%H/")))
+        members = members.filter(F.col("source_file").contains(cycle.strftime("%Y%m%d.%H/")))
     parsed = parsed_member_rows(members)
     if cycle is not None:
         parsed = parsed.filter(F.col("cycle") == wall_clock(cycle))
@@ -162,7 +162,7 @@ def daily_forecast_cycle(
         sinks.write_map_table(map_table, f"{root}/map_style_tables")
         sinks.write_map_csv_by_time(products.map_rows_by_time(map_table), f"{root}/map_style_csv")
         sinks.write_warnings(warnings, f"{root}/warnings")
-        sinks.write_record(record.record_upsert(nces), f"{root}/record")
+        sinks.write_record(record.record_contributions(nces), f"{root}/record")
         sinks.write_states(states, f"{root}/qinit")
         sinks.write_cube(ensemble.forecast_cube(clean, ensemble.folder_axes(parsed)), f"{root}/cube")
     keys = ["cycle", "vpu"]

@@ -17,18 +17,17 @@ def read_connect_csv(spark: SparkSession, path: str, vpu: int) -> DataFrame:
     ``pos`` keeps the line order (increasing, not dense): a single file is
     read in order and the row ids of later partitions are larger.
     """
-    raw = spark.read.option("header", False).csv(path)
-    cols = raw.columns
-    ups = [_ids(c) for c in cols[3:]]
-    n_up = F.coalesce(F.col(cols[2]).cast("int"), F.lit(0))
-    up_ids = F.slice(F.array(*ups), 1, n_up) if ups else F.array().cast("array<bigint>")
+    # Lines differ in length, so they are read as text and split here.
+    cells = F.transform(F.split("value", ","), lambda x: F.trim(x).try_cast("double").cast("bigint"))
+    raw = spark.read.text(path).filter(F.trim("value") != "").select(cells.alias("cells"))
+    n_up = F.coalesce(F.get("cells", F.lit(2)).cast("int"), F.lit(0))
     return raw.select(
         F.lit(vpu).alias("vpu"),
         F.monotonically_increasing_id().alias("pos"),
-        _ids(cols[0]).alias("rivid"),
-        _ids(cols[1]).alias("down_id"),
+        F.get("cells", F.lit(0)).alias("rivid"),
+        F.get("cells", F.lit(1)).alias("down_id"),
         n_up.alias("n_up"),
-        up_ids.alias("up_ids"),
+        F.slice("cells", F.lit(4), n_up).alias("up_ids"),
     )
 
 
