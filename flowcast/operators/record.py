@@ -63,14 +63,14 @@ def assemble_record(values: DataFrame, reaches: DataFrame) -> DataFrame:
 def record_contributions(nces: DataFrame) -> DataFrame:
     """What each cycle adds to the record: ``vpu, year, cycle, rivid, time, qout``.
 
-    A value belongs to the year of its own time, so the first day of a cycle
-    of 31 December reaches into the next year. Every reach of a cycle also has
-    a row without a time, which keeps reaches without values in the record.
+    Only values on the grid of the cycle's year count, so the last time of a
+    cycle of 31 December adds nothing. Every reach of a cycle also has a row
+    without a time, which keeps reaches without values in the record.
     """
     all_rows, day_one = first_day_means(nces)
     keys = ["vpu", "year", "cycle", "rivid"]
     on_grid = (F.hour("time") % RECORD_STEP_H == 0) & (F.minute("time") == 0) & (F.second("time") == 0)
-    values = day_one.filter(on_grid).withColumn("year", F.year("time")).select(*keys, "time", F.col("qout").cast("double").alias("qout"))
+    values = day_one.filter(on_grid & (F.year("time") == F.col("year"))).select(*keys, "time", F.col("qout").cast("double").alias("qout"))
     reaches = all_rows.select(*keys).distinct()
     return values.unionByName(reaches.withColumns({"time": F.lit(None).cast("timestamp_ntz"), "qout": F.lit(None).cast("double")}))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import sinks
 from ..functions.times import wall_clock
-from ..operators import ensemble, products, quality, record, state
+from ..operators import ensemble, outlook, products, quality, record, state
 from ..session import cut_lineage
 from ..sources.members import clean_member_rows, latest_delivery, parsed_member_rows, quarantined_rows
 from ..sources.tables import read_table
@@ -129,6 +129,23 @@ def unmatched_flow_reaches_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmatched_flow_reaches(clean_members(spark, folder), read_table(spark, folder, "connectivity"))
 
 
+def forecast_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of the ensemble per reach and time, beside the high-resolution forecast."""
+    return outlook.forecast_stats(clean_members(spark, folder))
+
+
+def flood_probability_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of ensemble members that reach each flood threshold."""
+    return outlook.flood_probability(clean_members(spark, folder), read_table(spark, folder, "return_periods"))
+
+
+def warning_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flood warnings that are new, withdrawn, raised, lowered or the same since the cycle before."""
+    means = stored_means(spark, folder)
+    tables = (read_table(spark, folder, name) for name in ("return_periods", "reaches"))
+    return outlook.warning_changes(cut_lineage(products.forecast_warnings(means, *tables)), means)
+
+
 def daily_forecast_cycle(
     spark: SparkSession, folder: str, out_root: str | None = None, cycle: dt.datetime | None = None
 ) -> DataFrame:

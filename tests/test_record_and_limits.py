@@ -32,9 +32,9 @@ def test_record_is_the_same_for_single_runs_in_any_order(spark):
     assert a[2026, 1, dt.datetime(2026, 6, 1, 3)] == 11.0 and a[2026, 1, dt.datetime(2026, 6, 2, 3)] == 51.0
 
 
-def test_last_cycle_of_a_year_fills_the_grid_of_each_year_once(spark):
+def test_last_cycle_of_a_year_adds_no_row_beyond_the_grid(spark):
     rows = record.record_upsert(means(spark, dt.datetime(2026, 12, 31), 1.0)).groupBy("year").count().collect()
-    assert {r["year"]: r["count"] for r in rows} == {2026: 2920, 2027: 2920}
+    assert {r["year"]: r["count"] for r in rows} == {2026: 2920}
 
 
 def test_empty_date_range_has_no_rows(spark):
@@ -70,3 +70,29 @@ def test_repeated_rows_do_not_multiply_in_a_comparison(spark):
     table = spark.createDataFrame([(1, 1.0), (1, 1.0), (1, 2.0), (2, 5.0)], "rivid long, qout double")
     r = quality.compare_tables(table, table, key=["rivid"]).first()
     assert (r.rows_a, r.rows_b, r.value_mismatches, r.same) == (4, 4, 0, True)
+
+
+def test_outlook_of_a_small_ensemble(spark):
+    from flowcast.operators import outlook
+
+    at = dt.datetime(2026, 6, 1, 3)
+    rows = [(dt.datetime(2026, 6, 1), 101, 1, m, at, q) for m, q in [(1, 1.0), (2, 2.0), (3, 4.0), (4, None), (52, 9.0)]]
+    clean = spark.createDataFrame(rows, "cycle timestamp_ntz, vpu int, rivid long, ensemble int, time timestamp_ntz, qout float")
+    r = outlook.forecast_stats(clean).first()
+    assert (r.n_members, r.flow_min, r.flow_25p, r.flow_median, r.flow_75p, r.flow_max, r.high_res) == (3, 1.0, 1.5, 2.0, 3.0, 4.0, 9.0)
+    limits = spark.createDataFrame([(1, 2.0, 4.0, 5.0, float("nan"), None, 1.0)], "rivid long, rp2 double, rp5 double, rp10 double, rp25 double, rp50 double, rp100 double")
+    p = outlook.flood_probability(clean, limits).first()
+    assert (p.n_members, round(p.p2, 3), round(p.p5, 3), p.p10, p.p25, p.p50, p.p100) == (3, 0.667, 0.333, 0.0, None, None, 1.0)
+
+
+def test_warning_changes_between_cycles(spark):
+    from flowcast.operators import outlook
+
+    days = [dt.datetime(2026, 6, d) for d in (1, 2, 3)]
+    exceeded = lambda level: [days[0] if k <= level else None for k in outlook.RETURN_PERIODS]
+    rows = [(days[0], 101, 1, 5.0, *exceeded(2)), (days[0], 101, 2, 6.0, *exceeded(5)), (days[1], 101, 1, 7.0, *exceeded(10)), (days[1], 101, 3, 8.0, *exceeded(2))]
+    dates = ", ".join(f"date_exceeds_return_period_{k} timestamp_ntz" for k in outlook.RETURN_PERIODS)
+    warnings = spark.createDataFrame(rows, f"cycle timestamp_ntz, vpu int, LINKNO long, max_forecasted_flow double, {dates}")
+    means = spark.createDataFrame([(d, 101) for d in days], "cycle timestamp_ntz, vpu int")
+    found = {(r.cycle.day, r.LINKNO): (r.status, r.level_before, r.level_now) for r in outlook.warning_changes(warnings, means).collect()}
+    assert found == {(2, 1): ("raised", 2, 10), (2, 2): ("withdrawn", 5, 0), (2, 3): ("new", 0, 2), (3, 1): ("withdrawn", 10, 0), (3, 3): ("withdrawn", 2, 0)}
