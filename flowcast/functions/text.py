@@ -24,14 +24,14 @@ def float32_text(values: pd.Series) -> pd.Series:
     return pd.Series(text, index=values.index)
 
 
-def fixed5(c: Column | str, nan_text: str = "nan") -> Column:
-    """Single-precision flow with 5 decimals, rounded half-to-even from its exact value.
+def fixed5(c: Column | str, nan_text: str = "nan", single: bool = True) -> Column:
+    """Flow with 5 decimals, rounded half-to-even from its exact value, by default in single precision.
 
     A float32 value times 10**5 is exact in double precision (24 + 17 bits),
     so ``rint`` of the product is the correctly rounded integer and the text
     is assembled from it with integer arithmetic.
     """
-    x = col_of(c).cast("float").cast("double")
+    x = col_of(c).cast("float").cast("double") if single else col_of(c).cast("double")
     scaled = F.rint(F.abs(x) * F.lit(100000.0)).try_cast("decimal(38,0)")
     whole = F.floor(scaled / F.lit(100000))
     frac = scaled - whole * F.lit(100000)

@@ -6,7 +6,7 @@ series at once; a sink writes one file per series from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fixed5, float32_text
@@ -45,33 +45,39 @@ def export_series_csv(flow: DataFrame) -> DataFrame:
     )
 
 
+def xys_lines(rows: DataFrame, keys: list[str], flow: Column) -> DataFrame:
+    """XYS text of the series told apart by ``keys``; ``rows`` carry ``time, series_id, series_name``."""
+    series = Window.partitionBy(*keys)
+    rows = rows.withColumns({"_k": F.row_number().over(series.orderBy("time")), "_n": F.count("*").over(series)})
+    stamp = F.date_format("time", "MM/dd/yyyy hh:mm:ss a")
+    value = F.struct((F.col("_k") + 1).alias("line_no"), F.concat(F.lit('"'), stamp, F.lit('" '), flow).alias("line"))
+    name = F.concat(F.lit('"'), F.col("series_name"), F.lit('"'))
+    header = F.concat_ws(" ", F.lit("XYS"), F.col("series_id").cast("string"), F.col("_n").cast("string"), name)
+    lines = F.when(F.col("_k") == 1, F.array(F.struct(F.lit(1).alias("line_no"), header.alias("line")), value)).otherwise(F.array(value))
+    return rows.select(*keys, F.inline(lines))
+
+
 def export_xys(flow: DataFrame, series: DataFrame) -> DataFrame:
     """XYS text of each series: ``XYS id n "name"``, then ``"MM/dd/yyyy hh:mm:ss AM" flow`` lines.
 
     ``series`` maps ``rivid`` to ``series_id`` and ``series_name``.
     """
     rows = _unique_raw(flow).join(series.select("rivid", "series_id", "series_name"), "rivid", "inner")
-    reach = Window.partitionBy("rivid")
-    rows = rows.withColumns(
-        {"_k": F.row_number().over(reach.orderBy("time")), "_n": F.count("*").over(reach)}
-    )
-    stamp = F.date_format("time", "MM/dd/yyyy hh:mm:ss a")
-    body = rows.select(
-        "rivid",
-        (F.col("_k") + 1).cast("int").alias("line_no"),
-        F.concat(F.lit('"'), stamp, F.lit('" '), fixed5("qout")).alias("line"),
-    )
-    head = (
-        rows.groupBy("rivid")
-        .agg(F.first("series_id").alias("sid"), F.first("series_name").alias("sname"), F.count("*").alias("n"))
-        .select(
-            "rivid",
-            F.lit(1).alias("line_no"),
-            F.concat_ws(" ", F.lit("XYS"), F.col("sid").cast("string"), F.col("n").cast("string"),
-                        F.concat(F.lit('"'), F.col("sname"), F.lit('"'))).alias("line"),
-        )
+    return xys_lines(rows, ["rivid"], fixed5("qout"))
+
+
+def series_name(rivid: Column) -> Column:
+    """Name of a reach's series as the hydraulic models expect it."""
+    return F.concat(F.lit("RAPID_TO_GSSHA_"), rivid.cast("string"))
+
+
+def warning_hydrographs(nces: DataFrame, warnings: DataFrame) -> DataFrame:
+    """XYS text of the forecast mean of every reach under flood warning, one series per cycle and reach."""
+    warned = warnings.select("cycle", "vpu", F.col("LINKNO").alias("rivid"))
+    rows = nces.join(warned, ["cycle", "vpu", "rivid"], "left_semi").withColumns(
+        {"series_id": F.col("rivid"), "series_name": series_name(F.col("rivid"))}
     )
-    return head.unionByName(body)
+    return xys_lines(rows, ["cycle", "vpu", "rivid"], fixed5("qout", single=False))
 
 
 def export_ihg(flow: DataFrame, connections: DataFrame, times: DataFrame) -> DataFrame:

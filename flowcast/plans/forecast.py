@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from .. import sinks
 from ..functions.times import wall_clock
-from ..operators import ensemble, outlook, products, quality, record, state
-from ..session import cut_lineage
-from ..sources.members import clean_member_rows, latest_delivery, parsed_member_rows, quarantined_rows
+from ..operators import ensemble, exports, outlook, products, quality, record, skill, state
+from ..session import cut_lineage, work_folder
+from ..sources.members import clean_member_rows, latest_delivery, parsed_member_rows, quarantined_rows, scan_member_files
 from ..sources.tables import read_table
 
 
@@ -104,9 +104,14 @@ def forecast_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.forecast_cube(*_clean_and_axes(spark, folder))
 
 
+def _forecast_reaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (vpu, rivid) of the member rows, reduced before any shuffle and stored once for several joins."""
+    return cut_lineage(quality.forecast_reaches(parsed_member_rows(read_table(spark, folder, "member_flow"))))
+
+
 def sim_length_job(spark: SparkSession, folder: str) -> DataFrame:
     """Simulated span of every member output."""
-    return quality.sim_length(clean_members(spark, folder))
+    return quality.sim_length(parsed_member_rows(read_table(spark, folder, "member_flow")))
 
 
 def time_axis_valid_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,12 +126,12 @@ def missing_flow_steps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def add_lat_lon_z_job(spark: SparkSession, folder: str) -> DataFrame:
     """Location and elevation of every forecast reach; fails when one lacks a location."""
-    return quality.add_lat_lon_z(clean_members(spark, folder), read_table(spark, folder, "reaches"))
+    return quality.add_lat_lon_z(_forecast_reaches(spark, folder), read_table(spark, folder, "reaches"))
 
 
 def unmatched_flow_reaches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast reaches missing from the network and network reaches without flow."""
-    return quality.unmatched_flow_reaches(clean_members(spark, folder), read_table(spark, folder, "connectivity"))
+    return quality.unmatched_flow_reaches(_forecast_reaches(spark, folder), read_table(spark, folder, "connectivity"))
 
 
 def forecast_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +151,29 @@ def warning_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.warning_changes(cut_lineage(products.forecast_warnings(means, *tables)), means)
 
 
+def forecast_verification_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of past forecasts against the later record, by VPU and days ahead."""
+    clean = clean_members(spark, folder)
+    return skill.forecast_verification(clean, cut_lineage(ensemble.ensemble_mean(clean)))
+
+
+def warning_hydrographs_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Forecast hydrographs of all reaches under flood warning, written as one text file per cycle and reach.
+
+    The files go to a new folder of ``out_root``, by default of the checkpoint folder; the lines are returned.
+    """
+    means = stored_means(spark, folder)
+    warnings = products.forecast_warnings(means, read_table(spark, folder, "return_periods"), read_table(spark, folder, "reaches"))
+    lines = cut_lineage(exports.warning_hydrographs(means, warnings))
+    sinks.write_hydrographs(lines, out_root or work_folder(spark, "hydrographs"))
+    return lines
+
+
+def members_from_files(spark: SparkSession, root: str, extension: str = ".parquet") -> DataFrame:
+    """Clean member rows of a tree of delivered member files."""
+    return clean_member_rows(scan_member_files(spark, root, extension)).drop("landed_at")
+
+
 def daily_forecast_cycle(
     spark: SparkSession, folder: str, out_root: str | None = None, cycle: dt.datetime | None = None
 ) -> DataFrame:
@@ -167,6 +195,8 @@ def daily_forecast_cycle(
     if cycle is not None:
         parsed = parsed.filter(F.col("cycle") == wall_clock(cycle))
     clean = latest_delivery(parsed.repartition("rivid"))
+    if out_root is not None:
+        clean = cut_lineage(clean)  # three products read it
     nces = cut_lineage(ensemble.ensemble_mean(clean))
     rp = read_table(spark, folder, "return_periods")
     map_table = products.map_style(nces, rp)
@@ -178,10 +208,11 @@ def daily_forecast_cycle(
         sinks.write_means(nces, f"{root}/means")
         sinks.write_map_table(map_table, f"{root}/map_style_tables")
         sinks.write_map_csv_by_time(products.map_rows_by_time(map_table), f"{root}/map_style_csv")
-        sinks.write_warnings(warnings, f"{root}/warnings")
+        sinks.write_warnings(warnings, f"{root}/warnings", nces)
         sinks.write_record(record.record_contributions(nces), f"{root}/record")
-        sinks.write_states(states, f"{root}/qinit")
-        sinks.write_cube(ensemble.forecast_cube(clean, ensemble.folder_axes(parsed)), f"{root}/cube")
+        sinks.write_states(states, f"{root}/qinit", nces)
+        axes = cut_lineage(ensemble.folder_axes(clean))
+        sinks.write_cube(ensemble.forecast_cube(clean, axes), f"{root}/cube", axes)
     keys = ["cycle", "vpu"]
     counts = [
         nces.groupBy(*keys).agg(F.countDistinct("rivid").alias("n_reaches"), F.count("*").alias("n_mean_rows")),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import calendar, exports, series, state
+from ..operators import calendar, exports, series, skill, state, thresholds
 from ..operators.ordering import partition_ranges
 from ..sources.tables import read_table
 from ..functions.times import wall_clock
@@ -66,16 +66,26 @@ def resample_flow_job(spark: SparkSession, folder: str) -> DataFrame:
     return series.resample(_hist(spark, folder), "5D", "max")
 
 
+def return_period_fit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flood thresholds of every reach from the yearly maxima of its simulated history."""
+    return thresholds.fit_return_periods(_hist(spark, folder))
+
+
+def simulation_skill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the historical simulation against the observations of every gauged reach."""
+    return skill.simulation_skill(_hist(spark, folder), read_table(spark, folder, "gauge_values"), read_table(spark, folder, "gauges"))
+
+
 def export_series_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Headerless time,flow CSV lines of every reach."""
     return exports.export_series_csv(_hist(spark, folder))
 
 
-def series_names(flow: DataFrame, prefix: str = "RAPID_TO_GSSHA_") -> DataFrame:
-    """One XYS series per reach of ``flow``: ``series_id`` is the reach id, ``series_name`` prefix + id."""
+def series_names(flow: DataFrame) -> DataFrame:
+    """One XYS series per reach of ``flow``, identified by the reach id."""
     ids = flow.select("rivid").distinct()
     return ids.select(
-        "rivid", F.col("rivid").alias("series_id"), F.concat(F.lit(prefix), F.col("rivid").cast("string")).alias("series_name")
+        "rivid", F.col("rivid").alias("series_id"), exports.series_name(F.col("rivid")).alias("series_name")
     )
 
 

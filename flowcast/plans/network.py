@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ..operators import gauges, inflow, quality
+from ..operators import catchments, gauges, inflow, input_audit, quality
+from ..sources import dimensions
 from ..sources.tables import read_table
 
 GAUGE_START = dt.date(2025, 10, 1)
@@ -16,6 +17,21 @@ def network_profile_job(spark, folder):
     return quality.network_profile(read_table(spark, folder, "connectivity"), read_table(spark, folder, "reaches"))
 
 
+def catchment_summary_job(spark, folder):
+    """Outlet and whole upstream catchment of every reach of the network."""
+    return catchments.catchment_summary(*(read_table(spark, folder, name) for name in ("connectivity", "reaches", "weights")))
+
+
+def network_input_audit(spark, connect, basin, location, weights):
+    """Contradictions between the CSV input files of every VPU, given the path or pattern of each kind of file."""
+    return input_audit.network_input_audit(
+        dimensions.read_connect_csv(spark, connect),
+        dimensions.read_id_list_csv(spark, basin),
+        dimensions.read_lat_lon_z_csv(spark, location),
+        dimensions.read_weight_csv(spark, weights),
+    )
+
+
 def reach_extent_job(spark, folder):
     """Geographic and elevation extent of each VPU."""
     return quality.reach_extent(read_table(spark, folder, "reaches"))

@@ -19,14 +19,15 @@ KEY = ("cycle", "vpu", "ensemble", "rivid", "time")
 CLEAN_COLUMNS = ("cycle", "vpu", "ensemble", "rivid", "time", "qout", "landed_at")
 
 
-def scan_member_files(spark, path_glob: str, extension: str = ".parquet") -> DataFrame:
-    """Member output files stored as Parquet (``{root}/YYYYMMDD.HH/Qout_{vpu}_{member}.parquet``) as delivered rows.
+def scan_member_files(spark, path: str, extension: str = ".parquet") -> DataFrame:
+    """Member output files under ``path`` (``YYYYMMDD.HH/Qout_{vpu}_{member}{extension}``, Parquet inside) as delivered rows.
 
-    ``source_file`` is the file's path with the extension written as
+    Other files of the tree, such as means and combined outputs, are not
+    opened. ``source_file`` is the file's path with the extension written as
     ``.nc``, the name the member tables carry, so the same parser applies.
     The files need the columns ``rivid, time, qout, landed_at``.
     """
-    rows = spark.read.parquet(path_glob)
+    rows = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"Qout_*_*{extension}").parquet(path)
     name = F.regexp_replace(F.col("_metadata.file_path"), F.lit(extension.replace(".", r"\.") + "$"), F.lit(".nc"))
     return rows.select(name.alias("source_file"), "rivid", "time", "qout", "landed_at")
 
