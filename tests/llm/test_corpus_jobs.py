@@ -57,6 +57,24 @@ def test_repeated_passages_lose_later_lines(documents):
     assert out == {0: ("a\nb\nc\nd", 0), 1: ("x\n\ny", 3), 2: ("a\nb", 0), 3: (None, 0), 4: ("", 0), 5: ("p", 3)}
 
 
+def test_repeated_passages_inside_a_paragraph_lose_later_sentences(documents):
+    passage = "The river rose at noon. Nobody saw it come! Was it the rain? Perhaps it was."
+    texts = [f"One begins here. {passage} Then it ends.", f"Another text. {passage} It goes on.", passage, "Go. Up.\n", "Go. Up.\n"]
+    rows = line_dedup.remove_repeated_lines(documents(texts)).collect()
+    out = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in rows}
+    assert out == {0: (texts[0], 0), 1: ("Another text. It goes on.", 4), 2: ("", 4), 3: (texts[3], 0), 4: (texts[3], 0)}
+
+
+def test_repeated_passages_of_odd_tables(spark, documents):
+    # Rows that repeat id and text are one document; a null id comes first.
+    rows = [(1, "a\nb\nc", 5), (1, "a\nb\nc", 6), (None, "a\nb\nc", 7), (2, "x" * 100000, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed_lines int").withColumn("marks", F.lit(1))
+    out = line_dedup.remove_repeated_lines(docs)
+    assert out.columns == ["doc_id", "text", "marks", "n_removed_lines"]
+    assert sorted((r[0] or 0, r[1][:9], r[3]) for r in out.collect()) == [(0, "a\nb\nc", 0), (1, "", 3), (1, "", 3), (2, "x" * 9, 0)]
+    assert line_dedup.remove_repeated_lines(documents([])).collect() == []
+
+
 def test_benchmark_items_are_found_with_other_values(spark, documents):
     question = "Anna has 3 apples and buys 5 more apples, then Anna walks 2 km home with the apples."
     items = spark.createDataFrame([(7, question), (8, None), (9, "")], "item_id long, text string")
