@@ -42,7 +42,8 @@ def later_windows(docs: DataFrame) -> DataFrame:
     repeated = cut_lineage(stored.select(F.explode("windows").alias("window")).groupBy("window").count().where("count > 1").select("window"))
     hits = cut_lineage(stored.select("doc_id", "content", F.posexplode("windows").alias("at", "window")).join(repeated, "window"))
     place = F.struct("doc_id", "content", "at")
-    first = hits.groupBy("window").agg(F.min(place).alias("first"))
+    # Stored, so that the join below can send it to all tasks or split a very common window over several.
+    first = cut_lineage(hits.groupBy("window").agg(F.min(place).alias("first")))
     return (
         hits.join(first, "window")
         .where(~place.eqNullSafe(F.col("first")))
