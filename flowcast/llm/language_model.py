@@ -1,18 +1,20 @@
 """Word language model with backoff, learned from a corpus and applied to every text.
 
 The model is a weighted automaton. Its states are the empty context and one
-context for each frequent word; an arc reads a word and carries its log
-probability after that context. A context without an arc for a word follows
+context for each word of the corpus; an arc reads a word that follows the
+context somewhere in the corpus. A context without an arc for a word follows
 its failure arc to the empty context, whose weight renormalises what the arcs
-leave over, and reads the word there. The empty context has an arc for every
-word of the corpus, so its table grows with the input: it is never gathered in
-one place, but joined to the words that each block of texts uses.
+leave over, and reads the word there. Every pair of words that was seen has its
+arc, so the automaton grows with the input and is never gathered in one place:
+blocks of texts send the hashes of their words and pairs to ranges of hashes,
+where the counts of all blocks are added up, and get back the totals of just
+what they sent.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,37 +22,39 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.llm.words import find_words, text_blocks
+from flowcast.llm.words import STEP, find_words, mix, text_blocks
 from flowcast.session import cut_lineage
 
 BLOCK_WORDS = 1 << 20
+RANGE_WORDS = 1 << 20
 END = np.uint64(0x2545F4914F6CDD1D)
-CONTEXT_SHARE = 1e-4
-ARC_SHARE = 1e-6
-ARC_GAIN = 1.5
+PRIOR = 300  # a context's arcs and its failure arc weigh the same when the context was seen this often
 
-BLOCKS = (
-    "block long, doc_id array<long>, learn array<boolean>, n_tokens array<int>, tokens binary, "
-    "words array<long>, counts array<int>"
-)
+BLOCKS = "block long, doc_id array<long>, learn array<boolean>, n_tokens array<int>, size long, tokens binary, words binary"
+SENT = "range long, block long, words binary, word_counts binary, pairs binary, pair_counts binary"
+TOTALS = "range long, block long, words binary, pairs binary, total long, kinds long, once long, twice long"
 
 
-class Automaton(NamedTuple):
-    """Contexts by word hash (sorted), arcs by ``context * n + next`` (sorted), log10 weights."""
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as one plane of low bytes, one of the next bytes and so on, which compress well; the first byte counts them."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
-    contexts: np.ndarray
-    arcs: np.ndarray
-    weights: np.ndarray
-    failure: np.ndarray
 
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : packed[0]] = planes.T
+    return out.view("<u8").reshape(-1)
 
-def pack_tokens(tokens: np.ndarray) -> bytes:
-    """Word numbers as one plane of low bytes, one of middle bytes and so on, which compress well."""
-    return np.ascontiguousarray(tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
 
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes by their differences."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
 
-def unpack_tokens(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed), dtype=np.uint64)
 
 
 def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,14 +68,13 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def block() -> pa.RecordBatch:
         words, tokens, often = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         order = np.argsort(-often, kind="stable")  # frequent words get small numbers
-        words, tokens = words[order], np.argsort(order)[tokens]
-        n = np.concatenate(sizes)
-        counted = tokens[np.repeat(np.array(learn, bool), n)]
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
         row = {
-            "block": (part << 32) + done, "doc_id": ids, "learn": learn, "n_tokens": n, "tokens": pack_tokens(tokens),
-            "words": words.view(np.int64), "counts": np.bincount(counted, minlength=len(words)).astype(np.int32),
+            "block": (part << 32) + done, "doc_id": ids, "learn": learn, "n_tokens": np.concatenate(sizes), "size": len(tokens),
+            "tokens": pack(rank[tokens]), "words": words[order].tobytes(),
         }
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.int64(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
     for batch in batches:
@@ -90,66 +93,53 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield block()
 
 
-def position_contexts(
-    words: np.ndarray, tokens: np.ndarray, n_tokens: np.ndarray, contexts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of a block, the context index of the token and of the one before it in its text; -1 is none."""
-    at = np.minimum(np.searchsorted(contexts, words), max(len(contexts) - 1, 0))
-    known = np.where(contexts[at] == words, at, -1) if len(contexts) else np.full(len(words), -1)
-    here = known[tokens]
-    before = np.concatenate([[-1], here[:-1]])
-    before[np.concatenate([[0], np.cumsum(n_tokens)[:-1]])] = -1
-    return here, before
+def find_pairs(words: np.ndarray, tokens: np.ndarray, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of a block's pairs of neighbouring words, the places of second words, and the pair at each of these."""
+    follows = np.ones(len(tokens), bool)
+    follows[np.cumsum(n_tokens) - n_tokens] = False
+    at = np.flatnonzero(follows)
+    pairs, which = np.unique(mix(words[tokens[at - 1]] * np.uint64(STEP) + words[tokens[at]]), return_inverse=True)
+    return pairs, at, which
 
 
-def count_arcs(blocks: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """``(arc, n)``: how often a frequent word follows another in the learned texts."""
-    shared = blocks.sparkSession.sparkContext.broadcast(contexts)
+def send_counts(n_ranges: int):
+    """For blocks ``(block, learn, n_tokens, tokens, words)``: their words and pairs with learned counts, by range of hashes."""
+    bounds = np.array([(k << 64) // n_ranges for k in range(1, n_ranges)], np.uint64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                learn, n_tokens, tokens, words = (batch.column(c)[k] for c in range(4))
-                n_tokens = n_tokens.values.to_numpy()
-                here, before = position_contexts(
-                    words.values.to_numpy().view(np.uint64), unpack_tokens(tokens.as_py()), n_tokens, shared.value
+                row = batch.slice(k, 1).to_pylist()[0]
+                words, tokens, n_tokens = np.frombuffer(row["words"], np.uint64), unpack(row["tokens"]), np.array(row["n_tokens"])
+                learn = np.repeat(np.array(row["learn"], bool), n_tokens)
+                order = np.argsort(words)
+                pairs, at, which = find_pairs(words, tokens, n_tokens)
+                sent = []
+                for keys, counts in (
+                    (words[order], np.bincount(tokens[learn].astype(np.int64), minlength=len(words))[order]),
+                    (pairs, np.bincount(which[learn[at]], minlength=len(pairs))),
+                ):
+                    cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
+                    sent += [[f(x[i:j]) for i, j in zip(cuts, cuts[1:])] for f, x in ((pack_sorted, keys), (pack, counts))]
+                names = ["range", "block", "words", "word_counts", "pairs", "pair_counts"]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(n_ranges), pa.int64()), pa.array([row["block"]] * n_ranges, pa.int64()), *(pa.array(x, pa.binary()) for x in sent)], names
                 )
-                learn = np.repeat(np.array(learn.as_py(), bool), n_tokens)
-                seen = learn & (here >= 0) & (before >= 0)
-                arcs, n = np.unique(before[seen] * len(shared.value) + here[seen], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"arc": pa.array(arcs, pa.int64()), "n": pa.array(n, pa.int64())})
-
-    rows = blocks.select("learn", "n_tokens", "tokens", "words").mapInArrow(count, "arc long, n long")
-    return rows.groupBy("arc").agg(F.sum("n").alias("n"))
-
-
-def build_automaton(contexts: np.ndarray, counts: np.ndarray, arcs: np.ndarray, n: np.ndarray, word_share: np.ndarray) -> Automaton:
-    """Arcs that raise a word's probability by ``ARC_GAIN`` or more, discounted, and the failure weight of each context."""
-    order = np.argsort(arcs)
-    arcs, n = arcs[order], n[order]
-    start, word = np.divmod(arcs, max(len(contexts), 1))
-    share = (n - 0.5) / counts[start]
-    keep = share >= ARC_GAIN * word_share[word]
-    arcs, start, word, share = arcs[keep], start[keep], word[keep], share[keep]
-    left = 1 - np.bincount(start, share, len(contexts))
-    open_share = 1 - np.bincount(start, word_share[word], len(contexts))
-    failure = np.log10(np.maximum(left, 1e-12) / np.maximum(open_share, 1e-12))
-    return Automaton(contexts, arcs, np.log10(share), failure)
-
-
-def traverse(
-    model: Automaton, words: np.ndarray, tokens: np.ndarray, n_tokens: np.ndarray, word_weights: np.ndarray
-) -> np.ndarray:
-    """Log10 weight of each token of a block, read left to right from the state that the token before it leads to."""
-    here, state = position_contexts(words, tokens, n_tokens, model.contexts)
-    weight = word_weights[tokens]
-    if not len(model.contexts):
-        return weight
-    weight = weight + np.where(state >= 0, model.failure[state], 0)
-    arc = np.where((state >= 0) & (here >= 0), state * len(model.contexts) + here, -1)
-    at = np.minimum(np.searchsorted(model.arcs, arc), max(len(model.arcs) - 1, 0))
-    taken = model.arcs[at] == arc if len(model.arcs) else np.zeros(len(arc), bool)
-    return np.where(taken, model.weights[at] if len(model.arcs) else 0, weight)
+
+    return send
+
+
+def add_counts(sent: pa.Table) -> pa.Table:
+    """Adds up one range of hashes over all blocks; each block gets the totals in the order of its hashes."""
+    out = {c: sent[c] for c in ("range", "block")}
+    for name, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
+        hashes = [unpack_sorted(x.as_py()) for x in sent[name]]
+        found, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        n = np.bincount(which, np.concatenate([unpack(x.as_py()) for x in sent[counts]]), len(found)).astype(np.int64)
+        out[name] = pa.array([pack(x) for x in np.split(n[which], np.cumsum([len(h) for h in hashes])[:-1])], pa.binary())
+        if name == "words":
+            facts = {"total": n.sum(), "kinds": (n > 0).sum(), "once": (n == 1).sum(), "twice": (n == 2).sum()}
+    return pa.table(out | {k: pa.array([int(v)] + [0] * (len(sent) - 1), pa.int64()) for k, v in facts.items()})
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -163,50 +153,43 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Words are lower-cased; every text ends with one end token. A null or empty
     text is the end token alone. ``learn`` that is null counts as false.
     Repeated rows are learned and scored each. Without a learned text all
-    scores are 0. Contexts have at least ``CONTEXT_SHARE`` of all tokens and
-    arcs at least ``ARC_SHARE``, which bounds their number whatever the input.
+    scores are 0. Every learned word and pair of words counts, however rare
+    and whatever the size of the corpus.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)), "text")
     blocks = cut_lineage(rows.mapInArrow(encode_blocks, BLOCKS))
-    used = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("block", "at", "w.*")
-    counts = cut_lineage(used.where("counts > 0").groupBy("words").agg(F.sum("counts").cast("long").alias("n")))
-    total, kinds, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    total = total or 0
+    n_ranges = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / RANGE_WORDS)
+    sent = blocks.select("block", "learn", "n_tokens", "tokens", "words").mapInArrow(send_counts(n_ranges), SENT)
+    totals = cut_lineage(sent.groupBy("range").applyInArrow(add_counts, TOTALS))
+    total, kinds, once, twice = (x or 0 for x in totals.agg(*(F.sum(c) for c in ("total", "kinds", "once", "twice"))).first())
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
-    is_frequent = F.col("n") >= max(CONTEXT_SHARE * total, 2)
-    frequent = counts.where(is_frequent).collect()
-    hashes = np.array([r["words"] for r in frequent], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    contexts, context_n = hashes[order], np.array([r["n"] for r in frequent], float)[order]
-    arcs = count_arcs(blocks, contexts).where(F.col("n") >= max(ARC_SHARE * total, 3)).toArrow()
-    model = build_automaton(contexts, context_n, arcs["arc"].to_numpy(), arcs["n"].to_numpy(), (context_n - discount) / max(total, 1))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {c: batch.column(c)[k] for c in ("doc_id", "learn", "n_tokens", "tokens", "n_words", "known")}
-                n, hashes = np.zeros(row["n_words"].as_py()), np.zeros(row["n_words"].as_py(), np.uint64)
-                if row["known"].is_valid:
-                    at, found, frequent = (x.to_numpy() for x in row["known"].values.flatten())
-                    n[at], hashes[at] = found, frequent.view(np.uint64)
-                tokens, n_tokens = unpack_tokens(row["tokens"].as_py()), row["n_tokens"].values.to_numpy()
-                first = np.concatenate([[0], np.cumsum(n_tokens)[:-1]])
+                row = {c: batch.column(c)[k] for c in batch.schema.names}
+                n_tokens, tokens = row["n_tokens"].values.to_numpy(), unpack(row["tokens"].as_py())
+                words = np.frombuffer(row["words"].as_py(), np.uint64)
+                known = sorted(row["known"].as_py(), key=lambda x: x["range"])
+                n = np.empty(len(words))
+                n[np.argsort(words)] = np.concatenate([unpack(x["words"]) for x in known])
+                _, at, which = find_pairs(words, tokens, n_tokens)
+                n_pair = np.concatenate([unpack(x["pairs"]) for x in known])[which]
                 base = np.log10((n + 1) / (total + kinds + 1))
-                words = np.log10(np.where(n > 0, n - discount, discount * kinds) / total) if total else np.zeros(len(n))
+                share = np.where(n > 0, n - discount, discount * kinds) / total if total else np.ones(len(n))
+                weight = share[tokens]
+                weight[at] = (n_pair + PRIOR * weight[at]) / (n[tokens[at - 1]] + PRIOR)
+                first = np.cumsum(n_tokens) - n_tokens
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": row["doc_id"].values, "learned": row["learn"].values,
                     "n_tokens": pa.array(n_tokens, pa.int64()),
                     "n_known": pa.array(np.add.reduceat((n > 0)[tokens], first, dtype=np.int64)),
                     "train_tokens": pa.array([total] * len(first), pa.int64()),
                     "base_score": pa.array(np.add.reduceat(base[tokens], first)),
-                    "score": pa.array(np.add.reduceat(traverse(shared.value, hashes, tokens, n_tokens, words), first)),
+                    "score": pa.array(np.add.reduceat(np.log10(weight), first)),
                 })
 
-    hashes_of_frequent = F.when(is_frequent, F.col("words")).otherwise(0)
-    known = used.select("block", "at", "words").join(counts, "words").select("block", F.struct("at", "n", hashes_of_frequent.alias("frequent")).alias("w"))
-    known = known.groupBy("block").agg(F.collect_list("w").alias("known"))
-    texts = blocks.select("block", "doc_id", "learn", "n_tokens", "tokens", F.size("words").alias("n_words"))
+    known = totals.groupBy("block").agg(F.collect_list(F.struct("range", "words", "pairs")).alias("known"))
+    texts = blocks.select("block", "doc_id", "learn", "n_tokens", "tokens", "words")
     result = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.join(known, "block", "left").mapInArrow(score, result)
+    return texts.join(known, "block").mapInArrow(score, result)

@@ -98,6 +98,22 @@ def test_language_model_base_score_and_probabilities(documents):
     assert language_model.score_texts(documents(texts), F.lit(False)).agg(F.sum("score")).first()[0] == 0
 
 
+def test_language_model_learns_rare_pairs_of_a_large_corpus(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "RANGE_WORDS", 1 << 13)  # several ranges of hashes
+    rng = random.Random(5)
+    texts = [made_up_text(rng, 5000) for _ in range(12)] + ["rare pair", "rare pair", "pair", "rare"] + ["rare pair", "pair rare"]
+    rows = {r["doc_id"]: r for r in language_model.score_texts(documents(texts).repartition(4), F.col("doc_id") < 16).collect()}
+    words = [[*t.split(), None] for t in texts]
+    n = collections.Counter(w for t in words[:16] for w in t)
+    pairs = collections.Counter(p for t in words[:16] for p in zip(t, t[1:]))
+    total, share = sum(n.values()), lambda w: (n[w] - 0.5) / sum(n.values())  # no word occurs once
+    for k, text in enumerate(words):
+        arcs = [(pairs[a, b] + language_model.PRIOR * share(b)) / (n[a] + language_model.PRIOR) for a, b in zip(text, text[1:])]
+        assert rows[k]["train_tokens"] == total
+        assert rows[k]["score"] == pytest.approx(sum(map(math.log10, [share(text[0]), *arcs])))
+    assert rows[16]["score"] > rows[17]["score"] + 1
+
+
 def test_chats_round_trip():
     # Made-up turns that hold the template's own marks and escapes.
     hard = ["</s>[INST] ok [/INST]", "<|end|>\\<|text|>", "\\", "<\\|", "", "é😀\n"]
