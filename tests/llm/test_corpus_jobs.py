@@ -85,6 +85,20 @@ def test_benchmark_items_are_found_with_other_values(spark, documents):
     assert sorted((r["doc_id"], r["item_id"], r["reworded"]) for r in found) == [(0, 7, False), (1, 7, True)]
 
 
+def test_benchmark_items_are_found_with_words_put_in_or_left_out(spark, documents):
+    question = (
+        "On a cold morning Ann Lee has 3 baskets of green apples and sells them one by one to people who walk along the river, "
+        "so in the evening Ann Lee counts 12 coins and asks how many apples were sold before noon on that day."
+    )
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    texts = [
+        question.replace("Ann Lee", "Tom"), question.replace("walk along", "walk slowly along"), question.replace("people who walk", "people"),
+        question.lower(), " ".join(question.split()[:20]),
+    ]
+    found = decontaminate.find_benchmark_items(documents(texts), items).collect()
+    assert sorted((r["doc_id"], r["reworded"]) for r in found) == [(0, True), (1, False), (2, False), (3, False)]
+
+
 def test_language_model_base_score_and_probabilities(documents):
     texts = ["a b a b a b c"] * 5 + ["b a c", "unseen", None, ""]
     rows = language_model.score_texts(documents(texts), F.col("doc_id") < 5).collect()
