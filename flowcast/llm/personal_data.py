@@ -10,15 +10,29 @@ from pyspark.sql import functions as F
 SUM_BLOCK = 256
 CONTEXT_CHARS = 40
 BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
+# Characters of an account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items())
+OTHER_ACCOUNT = rf"(?!{'|'.join(ACCOUNT_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
 
 
 class Kind(NamedTuple):
-    """A kind of personal data: a cheap test of the text, the pattern, and the words that often stand before it."""
+    """A kind of personal data: a cheap test of the text, the pattern, and the words that often stand before it.
+
+    With ``head``, the pattern matches only so many characters and holds the
+    whole value as its group 1, so a false start hides no value after it.
+    """
 
     name: str
     hint: str
     pattern: str
     context: str
+    head: int = 0
 
 
 # A pattern starts only where the run of its first characters starts, or right
@@ -32,7 +46,11 @@ KINDS = [
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "ip|address|host|server|login"),
     Kind("card", r"[0-9]", r"[0-9](?:[\x20-]?+[0-9])++", "card|visa|mastercard|amex|credit|payment"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|call|tel|mobile|fax"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "iban|account|bank|transfer"),
+    Kind(
+        "iban", r"[A-Z]{2}[0-9]{2}",
+        rf"(?<![A-Za-z0-9])(?=((?:{ACCOUNT}|{OTHER_ACCOUNT})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}",
+        "iban|account|bank|transfer", 4,
+    ),
 ]
 
 
@@ -85,19 +103,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``spans`` is an array of ``(start, rank, end, kind, score)`` in order:
     positions in characters, end exclusive, ``rank`` the place of the kind in
-    ``KINDS``. Matches of a kind are the leftmost ones that do not overlap;
-    one that fails its validator is dropped. ``score`` is 0.6, or 0.9 with a
+    ``KINDS``. Matches of a kind are the leftmost ones that do not overlap, but
+    an account number may start anywhere; one that fails its validator is
+    dropped. ``score`` is 0.6, or 0.9 with a
     usual context word shortly before the span. A null or empty text has no
     spans. Repeated rows are searched each.
     """
     out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for rank, kind in enumerate(KINDS):
-        found = F.when(F.col("text").rlike(kind.hint), F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0)))
+        found = F.when(F.col("text").rlike(kind.hint), F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(1 if kind.head else 0)))
         out = out.withColumn(f"found_{kind.name}", F.when(F.size(found) > 0, found))
         # The text between matches and the matches themselves alternate; their lengths give the positions.
         between = F.when(F.col(f"found_{kind.name}").isNotNull(), F.split("text", kind.pattern, -1))
         out = out.withColumn("pairs", F.arrays_zip(between.alias("gap"), F.col(f"found_{kind.name}").alias("value")))
-        out = out.withColumn("before", sums_before(F.transform("pairs", lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))))
+        matched = lambda p: F.lit(kind.head) if kind.head else F.coalesce(F.length(p["value"]), F.lit(0))
+        out = out.withColumn("before", sums_before(F.transform("pairs", lambda p: F.length(p["gap"]) + matched(p))))
 
         def span(p: Column, k: Column) -> Column:
             start = F.get("before", k) + F.length(p["gap"])

@@ -210,6 +210,15 @@ def test_personal_data_spans(documents):
     assert found[3] == "iban:5:32" and found[4] == "email:2:7" and all(found[k] == "" for k in range(5, len(texts)))
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # Made-up texts around a published sample number.
+    number = "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{number} Please pay", f"{number} BIC X", f"{number} 100 EUR", f"{number} {number}", f"DE12 {number}", f"{number}1", number.replace(" ", "") + "."]
+    out = personal_data.find_personal_data(documents(texts)).select("doc_id", F.filter("spans", lambda s: s["kind"] == "iban").alias("s"))
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["s"]] for r in out.collect()}
+    assert found == {0: [(0, 27)], 1: [(0, 27)], 2: [(0, 27)], 3: [(0, 27), (28, 55)], 4: [(5, 32)], 5: [], 6: [(0, 22)]}
+
+
 def test_token_counts_match_the_tokenizer(documents):
     from tokenizers import Tokenizer
 
