@@ -17,6 +17,7 @@ from flowcast.session import cut_lineage
 WINDOW_WORDS = 5
 LEAST_SHARE = 0.8
 BROADCAST_WINDOWS = 1 << 20
+BROADCAST_IDS = 1 << 20
 NUMBER, NAME, UNIT = "0", "Name", "unit"
 NAME_WORD = r"\p{Lu}\p{Ll}*+(?![^ ])"
 UNITS = "mm|cm|m|km|g|kg|mg|t|l|ml|s|sec|min|h|hours?|days?|weeks?|years?|miles?|feet|inches|pounds?|euros?|dollars?|cents?|percent"
@@ -48,6 +49,12 @@ def template_windows(texts: DataFrame, key: str) -> DataFrame:
     return words.select(key, F.posexplode(windows).alias("at", "window"))
 
 
+def stored_ids(found: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` of ``found``, sent to every task up to ``BROADCAST_IDS`` of them, so that texts joined to them stay where they are."""
+    ids = cut_lineage(found.select("doc_id").distinct())
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, share, reworded)`` for each item of ``benchmark (item_id, text)`` found in ``docs (doc_id, text)``.
 
@@ -81,7 +88,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Values in the slots of each place: the words of the item beside those of the document.
     words = lambda table, *keys: table.select(*keys, values(plain_text(F.col("text"))).alias(f"{keys[0]}_words"))
     beside = (
-        words(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
+        words(docs.join(stored_ids(places), "doc_id", "left_semi"), "doc_id")
         .join(places, "doc_id")
         .join(words(items, "version", "item_id"), "version")
     )
