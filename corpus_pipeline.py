@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.llm.decontaminate import contaminated_documents
+from flowcast.llm.decontaminate import contaminated_documents, stored_ids
 from flowcast.llm.jobs import read
 from flowcast.llm.line_dedup import remove_repeated_lines
 from flowcast.llm.quality_rules import apply_quality_rules, fit_ngram_model
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold benchmark questions."""
     found = contaminated_documents(docs, read(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored_ids(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
