@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import sinks
+from .. import record_store, sinks
 from ..functions.times import wall_clock
 from ..operators import ensemble, exports, outlook, products, quality, record, skill, state
 from ..session import cut_lineage, work_folder
@@ -209,7 +209,7 @@ def daily_forecast_cycle(
         sinks.write_map_table(map_table, f"{root}/map_style_tables")
         sinks.write_map_csv_by_time(products.map_rows_by_time(map_table), f"{root}/map_style_csv")
         sinks.write_warnings(warnings, f"{root}/warnings", nces)
-        sinks.write_record(record.record_contributions(nces), f"{root}/record")
+        record_store.apply_cycles(record.record_contributions(nces), f"{root}/record", nces)
         sinks.write_states(states, f"{root}/qinit", nces)
         axes = cut_lineage(ensemble.folder_axes(clean))
         sinks.write_cube(ensemble.forecast_cube(clean, axes), f"{root}/cube", axes)

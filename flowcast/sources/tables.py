@@ -15,6 +15,8 @@ TABLES = (
     "gauges",
     "gauge_values",
     "file_listing",
+    "forcing_ids",
+    "task_log",
 )
 
 

@@ -27,3 +27,18 @@ SELECT m.cycle, m.vpu, m.ensemble, m.rivid, m.time, m.qout,
 FROM m LEFT JOIN rp ON rp.rivid = m.rivid
 """
 )
+
+CYCLE_ARRIVAL_STREAM_SQL = (
+    "WITH "
+    + CLEAN_MEMBERS_CTE
+    + r""",
+member AS (
+    SELECT cycle, vpu, ensemble, min(landed_at) AS arrived FROM typed
+    WHERE cycle IS NOT NULL AND vpu IS NOT NULL AND ensemble BETWEEN 1 AND 52 GROUP BY ALL
+),
+folder AS (SELECT cycle, vpu, list(ensemble) AS there, min(arrived) AS first_arrival, max(arrived) AS last FROM member GROUP BY cycle, vpu)
+SELECT cycle, vpu, len(there)::INTEGER AS n_members, list_filter(range(1, 53), lambda m: NOT list_contains(there, m))::INTEGER[] AS missing,
+    first_arrival, CASE WHEN len(there) = 52 THEN last END AS complete_at
+FROM folder
+"""
+)

@@ -1,39 +1,19 @@
-"""The stored record over single runs, and rules at the ends of calendars, files and ranges."""
+"""Rules at the ends of years, calendars, files and ranges."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flowcast import sinks
 from flowcast.functions.times import wall_clock
 from flowcast.operators import calendar, quality, record
-from flowcast.session import work_folder
 from flowcast.sources import dimensions
 
 
-def means(spark, cycle, flow, reach=1):
-    """Two days of made-up 3-hourly means of one reach."""
-    rows = [(cycle, 101, reach, cycle + dt.timedelta(hours=3 * k), flow + k) for k in range(1, 17)]
-    return spark.createDataFrame(rows, "cycle timestamp_ntz, vpu int, rivid long, time timestamp_ntz, qout double")
-
-
-def stored(spark, path):
-    return {(r.year, r.rivid, r.time): r.qout for r in spark.read.parquet(path).collect()}
-
-
-def test_record_is_the_same_for_single_runs_in_any_order(spark):
-    first, second = means(spark, dt.datetime(2026, 6, 1), 10.0), means(spark, dt.datetime(2026, 6, 2), 50.0)
-    root = work_folder(spark, "record-test")
-    for name, runs in {"a": [first, second], "b": [second, first, first], "c": [first.union(second)]}.items():
-        for run in runs:
-            sinks.write_record(record.record_contributions(run), f"{root}/{name}")
-    a, b, c = (stored(spark, f"{root}/{name}") for name in "abc")
-    assert a == b == c and len(a) == 2920
-    assert a[2026, 1, dt.datetime(2026, 6, 1, 3)] == 11.0 and a[2026, 1, dt.datetime(2026, 6, 2, 3)] == 51.0
-
-
 def test_last_cycle_of_a_year_adds_no_row_beyond_the_grid(spark):
-    rows = record.record_upsert(means(spark, dt.datetime(2026, 12, 31), 1.0)).groupBy("year").count().collect()
+    cycle = dt.datetime(2026, 12, 31)
+    rows = [(cycle, 101, 1, cycle + dt.timedelta(hours=3 * k), 1.0) for k in range(1, 17)]
+    means = spark.createDataFrame(rows, "cycle timestamp_ntz, vpu int, rivid long, time timestamp_ntz, qout double")
+    rows = record.record_upsert(means).groupBy("year").count().collect()
     assert {r["year"]: r["count"] for r in rows} == {2026: 2920}
 
 

@@ -12,6 +12,8 @@ from flowcast.plans import (
     listing_sql,
     network,
     network_sql,
+    tasks,
+    tasks_sql,
 )
 
 CASES = [
@@ -72,6 +74,8 @@ CASES = [
     ("short_state_series", forecast.short_state_series_job, forecast_sql.SHORT_STATE_SERIES_SQL),
     ("unparsed_cycle_dirs", listing.unparsed_cycle_dirs_job, listing_sql.UNPARSED_CYCLE_DIRS_SQL),
     ("missing_required_inputs", listing.missing_required_inputs_job, listing_sql.MISSING_REQUIRED_INPUTS_SQL),
+    ("task_tree_status", tasks.task_tree_status_job, tasks_sql.TASK_TREE_STATUS_SQL),
+    ("cycle_start", tasks.cycle_start_job, tasks_sql.CYCLE_START_SQL),
     ("unmatched_gauge_series", network.unmatched_gauge_series_job, network_sql.UNMATCHED_GAUGE_SERIES_SQL),
 ]
 

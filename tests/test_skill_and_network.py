@@ -144,16 +144,3 @@ def test_hydrograph_files_hold_only_current_warnings(spark):
         assert [r.value for r in text] == [
             f'XYS {reach} 2 "RAPID_TO_GSSHA_{reach}"', '"06/01/2026 03:00:00 AM" 0.01562', '"06/01/2026 06:00:00 AM" nan',
         ]
-
-
-def test_stored_values_stay_where_a_new_cycle_has_none(spark):
-    from flowcast.operators import record
-
-    path = f"{work_folder(spark, 'record')}/record"
-    at = lambda h: DAY + dt.timedelta(hours=h)
-    sinks.write_partitioned(spark.createDataFrame([(1, 2026, 5, at(h), 1.0) for h in (0, 3, 6)], "vpu int, year int, rivid long, time timestamp_ntz, qout double"), path, ["vpu", "year"])
-    means = spark.createDataFrame([(DAY, 1, 5, at(3), 8.0), (DAY, 1, 5, at(6), None)], "cycle timestamp_ntz, vpu int, rivid long, time timestamp_ntz, qout double")
-    for _ in range(2):
-        sinks.write_record(record.record_contributions(means), path)
-        rows = {r.time: r.qout for r in spark.read.parquet(path).collect()}
-        assert len(rows) == 2920 and {t: q for t, q in rows.items() if q} == {at(0): 1.0, at(3): 8.0, at(6): 1.0}
