@@ -24,15 +24,24 @@ def float32_text(values: pd.Series) -> pd.Series:
     return pd.Series(text, index=values.index)
 
 
-def fixed5(c: Column | str, nan_text: str = "nan", single: bool = True) -> Column:
-    """Flow with 5 decimals, rounded half-to-even from its exact value, by default in single precision.
+def scaled5(x: Column) -> Column:
+    """A double times 10**5, rounded half-to-even from its exact value.
 
-    A float32 value times 10**5 is exact in double precision (24 + 17 bits),
-    so ``rint`` of the product is the correctly rounded integer and the text
-    is assembled from it with integer arithmetic.
+    Its single-precision part and the rest have so few bits that both products
+    are exact. Their sum is rounded, and corrected by what the rounding left over.
     """
+    high = x.cast("float").cast("double")
+    parts = high * F.lit(100000.0), (x - high) * F.lit(100000.0)
+    n = F.rint(parts[0] + parts[1])
+    left = (parts[0] - n) + parts[1]
+    odd = F.abs(n % 2) == 1
+    return n + F.when((left > 0.5) | ((left == 0.5) & odd), 1.0).when((left < -0.5) | ((left == -0.5) & odd), -1.0).otherwise(0.0)
+
+
+def fixed5(c: Column | str, nan_text: str = "nan", single: bool = True) -> Column:
+    """Flow with 5 decimals, rounded half-to-even from its exact value, by default in single precision."""
     x = col_of(c).cast("float").cast("double") if single else col_of(c).cast("double")
-    scaled = F.rint(F.abs(x) * F.lit(100000.0)).try_cast("decimal(38,0)")
+    scaled = scaled5(F.abs(x)).try_cast("decimal(38,0)")
     whole = F.floor(scaled / F.lit(100000))
     frac = scaled - whole * F.lit(100000)
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))

@@ -55,7 +55,7 @@ def folder_axes(member_rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_cube(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
+def forecast_cube(clean: DataFrame, axes: DataFrame | None = None, reaches: DataFrame | None = None) -> DataFrame:
     """All members of each (cycle, vpu) on the union of their time axes, gaps NULL.
 
     Rows: every reach with a row in the (cycle, vpu) x every member present
@@ -63,11 +63,13 @@ def forecast_cube(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
     at most 52 members and a few hundred times) are arrays on one row per folder,
     broadcast onto the reaches and exploded; the delivered values are merged
     in by a union and an aggregation on the reach partitioning, so no join on
-    the wide key and no region-sized task is needed.
+    the wide key and no region-sized task is needed. ``reaches (cycle, vpu,
+    rivid)``, where they are known, save a second pass over the clean rows.
     """
     if axes is None:
         axes = folder_axes(clean)
-    reaches = clean.select("cycle", "vpu", "rivid").distinct()
+    if reaches is None:
+        reaches = clean.select("cycle", "vpu", "rivid").distinct()
     grid = (
         attach_group_values(reaches, axes, ["cycle", "vpu"])
         .select("cycle", "vpu", "rivid", F.explode("members").alias("ensemble"), "times")
@@ -82,16 +84,35 @@ def forecast_cube(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
     )
 
 
-# Columns of a member output that are not flow and stay out of the cube.
-NON_FLOW_COLUMNS = ("crs", "lat", "lon", "time_bnds", "Qout_err")
+def cube_arrays(clean: DataFrame, axes: DataFrame) -> DataFrame:
+    """The cube with one row for each reach, ``(cycle, vpu, rivid, flows)``: ``flows[m][t]`` of the m-th member at the t-th time.
 
-
-def cube_projection(df: DataFrame) -> DataFrame:
-    """Drop the non-flow columns before the cube is written."""
-    return df.drop(*[c for c in NON_FLOW_COLUMNS if c in df.columns])
-
-
-def member_order(df: DataFrame, descending: bool = False) -> DataFrame:
-    """Rows ordered by member number as an integer (so 10 follows 9)."""
-    key = F.col("ensemble").cast("int")
-    return df.orderBy(key.desc() if descending else key.asc())
+    ``axes`` (``folder_axes``) holds the members and times behind these places,
+    once for each cycle and VPU. Clean rows are partitioned by reach already,
+    so the arrays are built where the rows are. Flows keep the single
+    precision in which members deliver them.
+    """
+    keys = ["cycle", "vpu", "rivid"]
+    cell = F.struct("time", F.col("qout").cast("float").alias("qout"))
+    series = clean.groupBy(*keys, "ensemble").agg(F.collect_list(cell).alias("cells"))
+    series = attach_group_values(series, axes.select("cycle", "vpu", "times"), ["cycle", "vpu"])
+    no_flow = F.lit(None).cast("float")
+    gaps = F.transform(F.array_except("times", F.col("cells.time")), lambda t: F.struct(t.alias("time"), no_flow.alias("qout")))
+    flows = F.transform(F.array_sort(F.concat("cells", gaps)), lambda c: c["qout"])
+    reaches = series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("ensemble", flows.alias("flows")))).alias("_have"))
+    reaches = attach_group_values(reaches, axes.select("cycle", "vpu", "members", F.size("times").alias("_n")), ["cycle", "vpu"])
+    member = lambda m: F.coalesce(F.try_element_at("_have", m), F.array_repeat(no_flow, F.col("_n")))
+    return reaches.select(*keys, F.transform("members", member).alias("flows"))
+
+
+def cube_rows(arrays: DataFrame, axes: DataFrame, members: list[int] | None = None, steps: tuple[int, int] | None = None) -> DataFrame:
+    """Rows of ``cube_arrays`` as ``(cycle, vpu, rivid, ensemble, time, qout)``: all, or some ``members`` and the places ``steps`` of the time axis, end excluded."""
+    rows = attach_group_values(arrays, axes.select("cycle", "vpu", "members", "times"), ["cycle", "vpu"])
+    rows = rows.select("cycle", "vpu", "rivid", "times", F.inline(F.arrays_zip(F.col("members").alias("ensemble"), "flows")))
+    if members is not None:
+        rows = rows.where(F.col("ensemble").isin(members))
+    if steps is not None:
+        lo, n = steps[0] + 1, steps[1] - steps[0]
+        rows = rows.withColumns({"times": F.slice("times", lo, n), "flows": F.slice("flows", lo, n)})
+    cells = F.arrays_zip(F.col("times").alias("time"), F.col("flows").cast("array<double>").alias("qout"))
+    return rows.select("cycle", "vpu", "rivid", "ensemble", F.inline(cells))

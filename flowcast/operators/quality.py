@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import work_folder
+from ..session import cut_lineage, work_folder
 from .joins import attach_group_values
 
 STEP_SECONDS_ENS = 10800  # members 1..51 every 3 hours
@@ -122,57 +122,80 @@ def time_axis_valid(member_flow: DataFrame) -> DataFrame:
     )
 
 
-def missing_flow_steps(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
-    """Expected (cycle, vpu, member, reach, time) rows that no delivery provided.
+BITS = 64
+MOST_STEPS = max(HORIZON_H_ENS * 3600 // STEP_SECONDS_ENS, HORIZON_H_HRES * 3600 // STEP_SECONDS_HRES)
+
+
+def step_bitmaps(rows: DataFrame) -> DataFrame:
+    """``(cycle, vpu, ensemble, rivid, steps)``: one bit for each expected step that a member has for a reach, in words of 64 bits.
+
+    The bits of a reach and member are put together before the shuffle, which
+    then carries one short row for each instead of all their time steps.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("cycle"), F.col("time"))
+    rows = rows.withColumns({"_seconds": seconds, "_length": step_seconds("ensemble")})
+    rows = rows.withColumn("_k", F.when(F.col("_seconds") % F.col("_length") == 0, F.floor(F.col("_seconds") / F.col("_length")) - 1))
+    word = lambda w: F.expr(f"bit_or(CASE WHEN _k >= {w * BITS} AND _k < {(w + 1) * BITS} THEN shiftleft(1L, CAST(_k % {BITS} AS INT)) ELSE 0L END)")
+    words = [word(w) for w in range(-(-MOST_STEPS // BITS))]
+    names = [f"_w{k}" for k in range(len(words))]
+    out = rows.groupBy("cycle", "vpu", "ensemble", "rivid").agg(*[w.alias(n) for w, n in zip(words, names)])
+    return out.select("cycle", "vpu", "ensemble", "rivid", F.array(*names).alias("steps"))
+
+
+def missing_flow_steps(rows: DataFrame) -> DataFrame:
+    """Expected ``(cycle, vpu, ensemble, rivid, time)`` that no delivery provided, from parsed member rows.
 
     Expected reaches of a (cycle, vpu) are those with any row there; expected
-    members those present there (``axes`` from ``ensemble.folder_axes``,
-    derived from ``clean`` when not given); expected times follow the
-    member's step and horizon. The per-folder member lists (at most 52) are broadcast onto the
-    reaches; expected and present rows merge by a union and an aggregation on
-    the reach partitioning.
+    members those present there; expected times follow the member's step and
+    horizon. A step counts as there also without a flow. Only the missing
+    steps are ever written out as rows.
     """
-    if axes is None:
-        members = clean.groupBy("cycle", "vpu").agg(F.collect_set("ensemble").alias("members"))
-    else:
-        members = axes.select("cycle", "vpu", "members")
-    reaches = clean.select("cycle", "vpu", "rivid").distinct()
-    pairs = attach_group_values(reaches, members, ["cycle", "vpu"]).select(
-        "cycle", "vpu", "rivid", F.explode("members").alias("ensemble")
-    )
-    step_h = F.when(F.col("ensemble") < 52, F.lit(3)).otherwise(F.lit(1))
-    horizon = F.when(F.col("ensemble") < 52, F.lit(HORIZON_H_ENS)).otherwise(F.lit(HORIZON_H_HRES))
-    expected = pairs.select(
-        "cycle", "vpu", "ensemble", "rivid",
-        F.explode(F.sequence(step_h, horizon, step_h)).alias("h"),
-    ).select(
-        "cycle", "vpu", "ensemble", "rivid",
-        (F.col("cycle") + F.make_dt_interval(F.lit(0), F.col("h"))).alias("time"),
-        F.lit(0).alias("present"),
-    )
-    present = clean.select("cycle", "vpu", "ensemble", "rivid", "time", F.lit(1).alias("present"))
-    merged = expected.unionByName(present).groupBy("cycle", "vpu", "ensemble", "rivid", "time").agg(
-        F.max("present").alias("present"), F.min("present").alias("expected")
-    )
-    return merged.filter((F.col("present") == 0)).select("cycle", "vpu", "ensemble", "rivid", "time")
+    bitmaps = cut_lineage(step_bitmaps(rows))
+    members = bitmaps.groupBy("cycle", "vpu").agg(F.collect_set("ensemble").alias("members"))
+    reaches = bitmaps.groupBy("cycle", "vpu", "rivid").agg(F.map_from_entries(F.collect_list(F.struct("ensemble", "steps"))).alias("steps"))
+    pairs = attach_group_values(reaches, members, ["cycle", "vpu"]).select("cycle", "vpu", "rivid", "steps", F.explode("members").alias("ensemble"))
+    nothing = F.array_repeat(F.lit(0).cast("long"), -(-MOST_STEPS // BITS))
+    pairs = pairs.withColumn("steps", F.coalesce(F.try_element_at("steps", F.col("ensemble")), nothing))
+    pairs = pairs.withColumns({"_length": step_seconds("ensemble"), "_horizon": F.when(F.col("ensemble") < 52, HORIZON_H_ENS).otherwise(HORIZON_H_HRES) * 3600})
+    n = F.floor(F.col("_horizon") / F.col("_length")).cast("int")
+    there = F.aggregate("steps", F.lit(0), lambda total, w: total + F.bit_count(w))
+    pairs = pairs.withColumn("_n", n).where(there < F.col("_n"))
+    gaps = F.expr(f"filter(sequence(0, _n - 1), k -> shiftrightunsigned(steps[CAST(floor(k / {BITS}) AS INT)], k % {BITS}) & 1L = 0L)")
+    at = F.col("cycle") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), ((F.col("k") + 1) * F.col("_length")).cast("decimal(18,6)"))
+    return pairs.select("cycle", "vpu", "ensemble", "rivid", "_length", F.explode(gaps).alias("k")).select("cycle", "vpu", "ensemble", "rivid", at.alias("time"))
+
+
+def series_fingerprints(flow: DataFrame) -> DataFrame:
+    """``(rivid, fingerprint)``: a checksum of all rows of a reach, whatever their order."""
+    q = F.col("qout").cast("double")
+    row = lambda seed: F.xxhash64(F.lit(seed), "time", F.isnan(q), F.nanvl(q, F.lit(0.0)))
+    # Sums wrap around in 64 bits, so they run as decimals of the high and low halves.
+    half = lambda h, k: F.sum(h.bitwiseAND(0xFFFFFFFF) if k else F.shiftright(h, 32))
+    sums = [half(row(seed), k) for seed in (1, 2) for k in (0, 1)]
+    return flow.groupBy("rivid").agg(F.struct(F.count("*"), *sums).alias("fingerprint"))
 
 
 def compare_flows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Compare two flow tables ``(rivid, time, qout)`` reach by reach.
 
     Fails when the reach sets differ. Values align on (rivid, time); a time on
-    one side only is a difference; NaN equals NaN. ``decimals`` is the largest
-    n in 7..1 with every absolute difference below 1.5 * 10**-n, else 0.
+    one side only is a difference; NaN equals NaN; rows count once. ``decimals``
+    is the largest n in 7..1 with every absolute difference below 1.5 * 10**-n,
+    else 0. Checksums find the series that may differ, and only their rows
+    are shuffled and compared.
     """
-    def prep(df: DataFrame, name: str) -> DataFrame:
-        return df.select("rivid", "time", F.col("qout").cast("double").alias(name)).distinct()
-
-    x, y = prep(a, "qa"), prep(b, "qb")
-    ra, rb = x.select("rivid").distinct(), y.select("rivid").distinct()
-    n_only = ra.join(rb, "rivid", "left_anti").count() + rb.join(ra, "rivid", "left_anti").count()
+    prints = [series_fingerprints(x).withColumnRenamed("fingerprint", name) for x, name in ((a, "a"), (b, "b"))]
+    reaches = cut_lineage(prints[0].join(prints[1], "rivid", "full").select("rivid", (F.col("a").isNull() | F.col("b").isNull()).alias("one_side"), (F.col("a") != F.col("b")).alias("changed")))
+    n_reaches, n_only = reaches.agg(F.count("*"), F.count_if("one_side")).first()
     if n_only:
         raise ValueError(f"the two flow tables hold different reach sets ({n_only} reaches on one side only)")
-    j = x.join(y, ["rivid", "time"], "full")
+    suspects = reaches.where("changed").select("rivid")
+
+    def prep(df: DataFrame, name: str) -> DataFrame:
+        rows = df.select("rivid", "time", F.col("qout").cast("double").alias(name))
+        return rows.join(suspects, "rivid", "left_semi").distinct()
+
+    j = prep(a, "qa").join(prep(b, "qb"), ["rivid", "time"], "full")
     qa, qb = F.col("qa"), F.col("qb")
     both_nan = F.isnan(qa) & F.isnan(qb)
     one_sided = qa.isNull() != qb.isNull()
@@ -185,7 +208,7 @@ def compare_flows(a: DataFrame, b: DataFrame) -> DataFrame:
     )
     per = j.groupBy("rivid").agg(F.max(diff).alias("d"))
     tot = per.agg(
-        F.count("*").alias("n_reaches"),
+        F.lit(n_reaches).alias("n_reaches"),
         F.count(F.when(F.col("d") > 0, 1)).alias("n_diff_series"),
         F.max("d").alias("max_diff"),
     )
@@ -200,43 +223,68 @@ def compare_flows(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def comparable(column: str, decimals: int) -> Column:
+    """A value as text: numbers, also those in text, by their single-precision value rounded half-to-even; others as they are."""
+    number = F.col(column).try_cast("float").cast("double")
+    return F.coalesce(F.rint(number * F.lit(float(10**decimals))).cast("string"), F.col(column).cast("string"))
+
+
 def compare_tables(a: DataFrame, b: DataFrame, key: list[str], decimals: int = 2) -> DataFrame:
-    """Generic check of two tables: shape, header, key values and values to ``decimals`` in float32.
+    """Generic check of two tables for equal shape, header, keys and values; ``key`` names columns of ``a``.
 
-    Rows align on ``key``; numeric columns common to both are compared after
-    rounding their single-precision value half-to-even.
+    Columns are compared by their place, so a renamed column is a difference
+    of the header alone. Rows align on the key, which must be equal as it is
+    written. Numbers are equal when they round to the same ``decimals``, other
+    values when they are the same; null equals null.
     """
     same_header = a.columns == b.columns
-    value_cols = [c for c in a.columns if c in b.columns and c not in key]
-    num_types = ("float", "double", "int", "bigint", "smallint", "decimal")
-    nums = [c for c in value_cols if dict(a.dtypes)[c].startswith(num_types)]
-    scale = float(10**decimals)
-
-    def r(col):
-        return F.rint(F.col(col).cast("float").cast("double") * F.lit(scale))
-
-    x = a.select(*key, *[r(c).alias(f"a_{c}") for c in nums], F.lit(1).alias("_a"))
-    y = b.select(*key, *[r(c).alias(f"b_{c}") for c in nums], F.lit(1).alias("_b"))
+    shared = a.columns[: min(len(a.columns), len(b.columns))]
+    values = [c for c in shared if c not in key]
+    b = b.toDF(*shared, *[f"_more_{k}" for k in range(len(b.columns) - len(shared))])
+    if missing := [c for c in key if c not in shared]:
+        raise ValueError(f"a key column has no counterpart: {', '.join(missing)}")
+    side = lambda df, name: df.select(*[F.col(c).cast("string").alias(c) for c in key], *[comparable(c, decimals).alias(f"{name}_{c}") for c in values], F.lit(1).alias(f"_{name}"))
     # Rows that repeat a key meet one to one, in order of their values.
-    nth = lambda side: F.row_number().over(Window.partitionBy(*key).orderBy(*[f"{side}_{c}" for c in nums], f"_{side}"))
-    j = x.withColumn("_nth", nth("a")).join(y.withColumn("_nth", nth("b")), [*key, "_nth"], "full")
+    nth = lambda name: F.row_number().over(Window.partitionBy(*key).orderBy(*[f"{name}_{c}" for c in values], f"_{name}"))
+    j = side(a, "a").withColumn("_nth", nth("a")).join(side(b, "b").withColumn("_nth", nth("b")), [*key, "_nth"], "full")
     mismatch = F.lit(False)
-    for c in nums:
+    for c in values:
         mismatch = mismatch | ~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
     key_only = F.col("_a").isNull() | F.col("_b").isNull()
-    return j.agg(
+    counts = j.agg(
         F.count("_a").alias("rows_a"),
         F.count("_b").alias("rows_b"),
-        F.count(F.when(key_only, 1)).alias("key_mismatches"),
-        F.count(F.when(~key_only & mismatch, 1)).alias("value_mismatches"),
-    ).select(
+        F.count_if(key_only).alias("key_mismatches"),
+        F.count_if(~key_only & mismatch).alias("value_mismatches"),
+    )
+    same_shape = (F.col("rows_a") == F.col("rows_b")) & F.lit(len(a.columns) == len(b.columns))
+    same_key = F.col("key_mismatches") == 0
+    return counts.select(
         "rows_a",
         "rows_b",
         F.lit(same_header).alias("same_header"),
-        (F.col("rows_a") == F.col("rows_b")).alias("same_shape"),
-        (F.col("key_mismatches") == 0).alias("same_key"),
+        same_shape.alias("same_shape"),
+        same_key.alias("same_key"),
         "key_mismatches",
         "value_mismatches",
-        ((F.col("rows_a") == F.col("rows_b")) & F.lit(same_header) & (F.col("key_mismatches") == 0) & (F.col("value_mismatches") == 0)).alias("same"),
+        (same_shape & F.lit(same_header) & same_key & (F.col("value_mismatches") == 0)).alias("same"),
     )
 
+
+def forcing_id_profile(forcing_ids: DataFrame, connect: DataFrame) -> DataFrame:
+    """Reaches of each VPU whose flow can be imposed (``for_tot``) and is imposed (``for_use``), and those that fit neither list nor network.
+
+    Every VPU of the lists or the network has a row; a VPU without lists counts 0.
+    """
+    listed = forcing_ids.groupBy("vpu", "rivid").agg(*[F.count_if(F.col("list_name") == n).alias(n) for n in ("for_tot", "for_use")])
+    listed = listed.where("for_tot + for_use > 0")
+    network = connect.select("vpu", "rivid", F.lit(1).alias("known")).distinct()
+    rows = listed.join(network, ["vpu", "rivid"], "left")
+    vpus = forcing_ids.select("vpu").unionByName(connect.select("vpu")).distinct()
+    counts = rows.groupBy("vpu").agg(
+        F.sum("for_tot").alias("n_for_tot"),
+        F.sum("for_use").alias("n_for_use"),
+        F.count_if(F.expr("for_use > 0 AND for_tot = 0")).alias("n_not_available"),
+        F.count_if(F.expr("known IS NULL")).alias("n_not_in_network"),
+    )
+    return vpus.join(counts, "vpu", "left").fillna(0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .ordering import ordered_index
 from .state import unique_flow
+from ..functions.numeric import nan_to_null
 from ..functions.times import wall_clock
 
 FREQ_UNITS = {"h": 3600, "D": 86400}
@@ -165,6 +166,33 @@ def resample(flow: DataFrame, freq: str, mode: str) -> DataFrame:
     return values.unionByName(grid).groupBy("rivid", "bin_start").agg(F.max("qout").alias("qout"))
 
 
+def local_periods(flow: DataFrame, zone: str) -> DataFrame:
+    """Daily and monthly flow of every reach in the local time of ``zone``.
+
+    Rows: ``rivid``, ``period`` (``day`` or ``month``), ``local_start``,
+    ``n_values``, ``flow_mean``, ``flow_max``, for every period from the first to
+    the last of the whole table, also where a reach has no value. A day is the
+    local calendar day, so it has 23 or 25 hours when clocks change. Months
+    are summed up from the sums of their days.
+    """
+    day = lambda t: F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), t))
+    rows = flow.select("rivid", day(F.col("time")).alias("local_start"), nan_to_null("qout").alias("qout"))
+    sums = {"n_values": F.count("qout"), "total": F.sum("qout"), "flow_max": F.max("qout")}
+    days = rows.groupBy("rivid", "local_start").agg(*[x.alias(n) for n, x in sums.items()])
+    first, last = (day(flow.agg(f("time")).scalar()) for f in (F.min, F.max))
+    have = days.groupBy("rivid").agg(F.collect_list("local_start").alias("have"))
+    gaps = have.select("rivid", F.explode(F.array_except(F.sequence(first, last), "have")).alias("local_start"))
+    nothing = {"n_values": F.lit(0).cast("long"), "total": F.lit(None).cast("double"), "flow_max": F.lit(None).cast("double")}
+    days = days.unionByName(gaps.withColumns(nothing))
+    months = days.groupBy("rivid", F.trunc("local_start", "month").alias("local_start")).agg(
+        F.sum("n_values").alias("n_values"), F.sum("total").alias("total"), F.max("flow_max").alias("flow_max")
+    )
+    out = days.withColumn("period", F.lit("day")).unionByName(months.withColumn("period", F.lit("month")))
+    return out.select(
+        "rivid", "period", "local_start", F.col("n_values").cast("int").alias("n_values"), (F.col("total") / F.nullif("n_values", F.lit(0))).alias("flow_mean"), "flow_max"
+    )
+
+
 def legacy_time_axis(indexed: DataFrame, start: dt.datetime, step_seconds: int) -> DataFrame:
     """Times for rows that only carry a step index: ``start + step * (idx + 1)``."""
     t = wall_clock(start) + F.make_dt_interval(

@@ -44,6 +44,12 @@ def init_flows(nces: DataFrame, index: int = INIT_INDEX) -> DataFrame:
     return rows.select("cycle", "vpu", "rivid", F.col("time").alias("state_time"), F.col("qout").alias("qinit"))
 
 
+def expected_states(states: DataFrame) -> DataFrame:
+    """``(cycle, vpu)``: in every cycle with a state, each VPU that has a state in any cycle. As long as the list of output folders."""
+    vpus = states.agg(F.array_sort(F.collect_set("vpu"))).scalar()
+    return states.select("cycle").distinct().select("cycle", F.explode(vpus).alias("vpu"))
+
+
 def unique_flow(flow: DataFrame) -> DataFrame:
     """Flow rows ``(rivid, time, qout)`` with NaN as NULL and repeated identical rows once."""
     # Partitioning on the reach first makes the de-duplication, per-reach

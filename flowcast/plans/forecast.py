@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import record_store, sinks
 from ..functions.times import wall_clock
-from ..operators import ensemble, exports, outlook, products, quality, record, skill, state
+from ..operators import ensemble, exports, outlook, products, quality, record, series, skill, state
 from ..session import cut_lineage, work_folder
 from ..sources.members import clean_member_rows, latest_delivery, parsed_member_rows, quarantined_rows, scan_member_files
 from ..sources.tables import read_table
@@ -93,15 +93,39 @@ def ensemble_stack_job(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.ensemble_stack(clean_members(spark, folder))
 
 
-def _clean_and_axes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Clean member rows and the per-folder member and time axes, from one parse of the file names."""
+def forecast_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All 52 members of every cycle and VPU on the union of their time axes."""
     parsed = parsed_member_rows(read_table(spark, folder, "member_flow"))
-    return latest_delivery(parsed.repartition("rivid")), ensemble.folder_axes(parsed)
+    # Axes and reaches come from narrow columns of the scan; only the clean rows are shuffled.
+    reaches = parsed.select("cycle", "vpu", "rivid").distinct()
+    return ensemble.forecast_cube(latest_delivery(parsed.repartition("rivid")), ensemble.folder_axes(parsed), reaches)
 
 
-def forecast_cube_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All 52 members of every cycle and VPU on the union of their time axes."""
-    return ensemble.forecast_cube(*_clean_and_axes(spark, folder))
+REQUESTED_REACHES = 10
+
+
+def requested_reaches(gauges: DataFrame, n: int = REQUESTED_REACHES) -> list[int]:
+    """The ``n`` largest gauged reach ids."""
+    return [r.comid for r in gauges.select("comid").distinct().orderBy(F.desc("comid")).limit(n).collect()]
+
+
+def reach_forecasts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete forecasts of ten gauged reaches, read from a store of all forecasts."""
+    store = work_folder(spark, "forecasts-by-reach")
+    sinks.write_by_reach(clean_members(spark, folder).drop("landed_at"), store)
+    return sinks.read_reaches(spark, store, requested_reaches(read_table(spark, folder, "gauges")))
+
+
+def reaches_without_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Those of the ten gauged reaches that have no forecasts."""
+    asked = read_table(spark, folder, "gauges").where(F.col("comid").isin(requested_reaches(read_table(spark, folder, "gauges"))))
+    return series.missing_reach_ids(read_table(spark, folder, "member_flow"), asked.select(F.col("comid").alias("rivid")))
+
+
+def archive_initial_states_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The initial states of every cycle that has them all, archived by cycle; which states are archived, held back or missing."""
+    states = cut_lineage(state.init_flows(stored_means(spark, folder)))
+    return sinks.archive_states(states, state.expected_states(states), work_folder(spark, "state-archive"))
 
 
 def _forecast_reaches(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +145,7 @@ def time_axis_valid_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_flow_steps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast steps each member should have delivered for each reach but did not."""
-    return quality.missing_flow_steps(*_clean_and_axes(spark, folder))
+    return quality.missing_flow_steps(parsed_member_rows(read_table(spark, folder, "member_flow")))
 
 
 def add_lat_lon_z_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,13 +230,13 @@ def daily_forecast_cycle(
         root = out_root.rstrip("/")
         sinks.write_members(clean, f"{root}/members")
         sinks.write_means(nces, f"{root}/means")
-        sinks.write_map_table(map_table, f"{root}/map_style_tables")
+        sinks.write_cycle_table(map_table, f"{root}/map_style_tables", nces, sort=["comid", "timestamp"])
         sinks.write_map_csv_by_time(products.map_rows_by_time(map_table), f"{root}/map_style_csv")
         sinks.write_warnings(warnings, f"{root}/warnings", nces)
         record_store.apply_cycles(record.record_contributions(nces), f"{root}/record", nces)
         sinks.write_states(states, f"{root}/qinit", nces)
         axes = cut_lineage(ensemble.folder_axes(clean))
-        sinks.write_cube(ensemble.forecast_cube(clean, axes), f"{root}/cube", axes)
+        sinks.write_cube(ensemble.cube_arrays(clean, axes), f"{root}/cube", axes)
     keys = ["cycle", "vpu"]
     counts = [
         nces.groupBy(*keys).agg(F.countDistinct("rivid").alias("n_reaches"), F.count("*").alias("n_mean_rows")),

@@ -320,3 +320,17 @@ SELECT cycle, vpu, min(n) AS min_steps, count(*) FILTER (WHERE n <= 7) AS short_
 FROM per_reach GROUP BY cycle, vpu HAVING min(n) <= 7
 """
 )
+
+REACH_FORECASTS_SQL = (
+    "WITH "
+    + CLEAN_MEMBERS_CTE
+    + r""",
+asked AS (SELECT DISTINCT comid FROM gauges ORDER BY comid DESC LIMIT 10)
+SELECT cycle, vpu, ensemble, rivid, time, qout FROM clean WHERE rivid IN (SELECT comid FROM asked)
+"""
+)
+
+REACHES_WITHOUT_FORECAST_SQL = r"""
+SELECT comid AS rivid FROM (SELECT DISTINCT comid FROM gauges ORDER BY comid DESC LIMIT 10)
+WHERE comid NOT IN (SELECT rivid FROM member_flow)
+"""

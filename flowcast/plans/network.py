@@ -17,6 +17,11 @@ def network_profile_job(spark, folder):
     return quality.network_profile(read_table(spark, folder, "connectivity"), read_table(spark, folder, "reaches"))
 
 
+def forcing_id_profile_job(spark, folder):
+    """Reaches of each VPU whose flow can be and is imposed."""
+    return quality.forcing_id_profile(read_table(spark, folder, "forcing_ids"), read_table(spark, folder, "connectivity"))
+
+
 def catchment_summary_job(spark, folder):
     """Outlet and whole upstream catchment of every reach of the network."""
     return catchments.catchment_summary(*(read_table(spark, folder, name) for name in ("connectivity", "reaches", "weights")))

@@ -140,3 +140,18 @@ UNMATCHED_GAUGE_SERIES_SQL = (
 SELECT site FROM m WHERE comid IS NULL
 """
 )
+
+FORCING_ID_PROFILE_SQL = r"""
+WITH listed AS (
+    SELECT vpu, rivid, count(*) FILTER (WHERE list_name = 'for_tot') AS tot, count(*) FILTER (WHERE list_name = 'for_use') AS used
+    FROM forcing_ids GROUP BY vpu, rivid
+),
+counts AS (
+    SELECT vpu, sum(tot) AS n_tot, sum(used) AS n_use, count(*) FILTER (WHERE used > 0 AND tot = 0) AS n_not_available,
+        count(*) FILTER (WHERE tot + used > 0 AND NOT EXISTS (FROM connectivity c WHERE c.vpu = l.vpu AND c.rivid = l.rivid)) AS n_not_in_network
+    FROM listed l GROUP BY vpu
+)
+SELECT vpu, coalesce(n_tot, 0)::BIGINT AS n_for_tot, coalesce(n_use, 0)::BIGINT AS n_for_use,
+    coalesce(n_not_available, 0)::BIGINT AS n_not_available, coalesce(n_not_in_network, 0)::BIGINT AS n_not_in_network
+FROM (SELECT vpu FROM forcing_ids UNION SELECT vpu FROM connectivity) LEFT JOIN counts USING (vpu)
+"""

@@ -74,6 +74,9 @@ CASES = [
     ("short_state_series", forecast.short_state_series_job, forecast_sql.SHORT_STATE_SERIES_SQL),
     ("unparsed_cycle_dirs", listing.unparsed_cycle_dirs_job, listing_sql.UNPARSED_CYCLE_DIRS_SQL),
     ("missing_required_inputs", listing.missing_required_inputs_job, listing_sql.MISSING_REQUIRED_INPUTS_SQL),
+    ("forcing_id_profile", network.forcing_id_profile_job, network_sql.FORCING_ID_PROFILE_SQL),
+    ("reach_forecasts", forecast.reach_forecasts_job, forecast_sql.REACH_FORECASTS_SQL),
+    ("reaches_without_forecast", forecast.reaches_without_forecast_job, forecast_sql.REACHES_WITHOUT_FORECAST_SQL),
     ("task_tree_status", tasks.task_tree_status_job, tasks_sql.TASK_TREE_STATUS_SQL),
     ("cycle_start", tasks.cycle_start_job, tasks_sql.CYCLE_START_SQL),
     ("unmatched_gauge_series", network.unmatched_gauge_series_job, network_sql.UNMATCHED_GAUGE_SERIES_SQL),
