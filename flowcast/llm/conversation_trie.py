@@ -37,7 +37,8 @@ def name_of(*parts: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
 
 
-ROOT = name_of(F.lit(b""))
+def root_name() -> Column:
+    return name_of(F.lit(b""))
 
 
 def cut_level(depth: Column) -> Column:
@@ -59,7 +60,7 @@ def named_prefixes(turns: DataFrame, conversations: DataFrame | None) -> tuple[D
         above = lambda i, k=k: F.get("names", F.shiftleft(F.shiftright(i, k), k) - 1)
         below = lambda i, k=k: i.bitwiseAND(1 << k) != 0
         paths = paths.withColumn("names", F.transform("names", lambda x, i: F.when(below(i), name_of(above(i), x)).otherwise(x)))
-    return paths.withColumns({"names": F.concat(F.array(ROOT), "names"), "chars": F.concat(F.array(F.lit(0)), "chars")}), depth
+    return paths.withColumns({"names": F.concat(F.array(root_name()), "names"), "chars": F.concat(F.array(F.lit(0)), "chars")}), depth
 
 
 def subtree_totals(nodes: DataFrame, depth: int) -> DataFrame:
