@@ -80,13 +80,16 @@ def warning_hydrographs(nces: DataFrame, warnings: DataFrame) -> DataFrame:
     return xys_lines(rows, ["cycle", "vpu", "rivid"], fixed5("qout", single=False))
 
 
+IHG_SEGMENT = 1024  # connections whose flows are sorted together
+
+
 def export_ihg(flow: DataFrame, connections: DataFrame, times: DataFrame) -> DataFrame:
     """Hydrograph input lines per VPU: ``NUMPT n``, ``POINT node link baseflow`` lines, ``NRPDS t``, ``INPUT`` lines.
 
     ``connections`` holds ``vpu, link_id, node_id, baseflow, rivid`` in
     ``link_id`` order; ``times`` the time steps to write. Each ``INPUT`` line
     lists the flows of all connections of the VPU at one time in list order,
-    so its width is the length of the connection list. A VPU where a listed
+    so its text is as long as the connection list. A VPU where a listed
     reach lacks a row at some time is skipped (see ``ihg_missing``).
     """
     conns = rank_within(connections, "vpu", "link_id", "k")
@@ -103,17 +106,17 @@ def export_ihg(flow: DataFrame, connections: DataFrame, times: DataFrame) -> Dat
     )
     # One row per VPU, materialised once: every part of the file reads it.
     good = cut_lineage(per_vpu.filter(F.col("min_nt") >= n_t).select("vpu", "n", F.lit(n_t).alias("n_t")))
-    per_time = (
+    # A line is put together in two steps: connections within a segment, then the few segments.
+    flows = lambda part: F.array_join(F.transform(F.array_sort(F.collect_list(part)), lambda x: x["text"]), " ").alias("text")
+    segments = (
         cells.join(F.broadcast(good.select("vpu")), "vpu", "left_semi")
-        .groupBy("vpu", "time")
-        .agg(F.array_sort(F.collect_list(F.struct("k", fixed5("qout").alias("txt")))).alias("cells"))
+        .groupBy("vpu", "time", F.floor(F.col("k") / IHG_SEGMENT).alias("segment"))
+        .agg(flows(F.struct("k", fixed5("qout").alias("text"))))
     )
+    per_time = segments.groupBy("vpu", "time").agg(flows(F.struct("segment", "text")))
     t_rank = F.dense_rank().over(Window.partitionBy("vpu").orderBy("time"))
     inputs = per_time.select(
-        "vpu",
-        t_rank.alias("_tr"),
-        F.concat_ws(" ", F.lit("INPUT"), F.date_format("time", "yyyy MM dd HH mm"),
-                    F.concat_ws(" ", F.transform("cells", lambda c: c["txt"]))).alias("line"),
+        "vpu", t_rank.alias("_tr"), F.concat_ws(" ", F.lit("INPUT"), F.date_format("time", "yyyy MM dd HH mm"), "text").alias("line")
     )
     numpt = good.select("vpu", F.lit(1).cast("long").alias("line_no"), F.concat(F.lit("NUMPT "), F.col("n").cast("string")).alias("line"))
     points = conns.join(F.broadcast(good.select("vpu")), "vpu", "left_semi").select(

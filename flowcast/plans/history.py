@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import calendar, exports, series, skill, state, thresholds
+from ..operators import calendar, climate, exports, series, skill, state, thresholds
 from ..operators.ordering import partition_ranges
 from ..sources.tables import read_table
 from ..functions.times import wall_clock
@@ -71,6 +71,21 @@ def return_period_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds.fit_return_periods(_hist(spark, folder))
 
 
+def flood_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past flood of every reach."""
+    return climate.flood_events(_hist(spark, folder), read_table(spark, folder, "return_periods"))
+
+
+def monthly_flow_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How wet or dry every month was against the same month of other years."""
+    return climate.monthly_flow_rank(_hist(spark, folder))
+
+
+def bias_corrected_simulation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The simulated history of gauged reaches, distributed like the observed flows."""
+    return climate.bias_corrected_simulation(_hist(spark, folder), read_table(spark, folder, "gauge_values"), read_table(spark, folder, "gauges"))
+
+
 def simulation_skill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the historical simulation against the observations of every gauged reach."""
     return skill.simulation_skill(_hist(spark, folder), read_table(spark, folder, "gauge_values"), read_table(spark, folder, "gauges"))

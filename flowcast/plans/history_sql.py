@@ -236,3 +236,34 @@ lines AS (
 )
 SELECT vpu, line_no::INTEGER AS line_no, line FROM lines
 """
+
+_USABLE = r"""
+WITH usable AS (
+    SELECT * FROM (SELECT DISTINCT rivid, time, CASE WHEN isnan(qout::VARCHAR::DOUBLE) THEN NULL ELSE qout::DOUBLE END AS qout FROM hist_flow) WHERE qout IS NOT NULL
+)
+"""
+
+FLOOD_EVENTS_SQL = _USABLE + r""",
+rows AS (
+    SELECT u.rivid, u.time, u.qout, r.rp2, r.rp5, r.rp10, r.rp25, r.rp50, r.rp100,
+        sum((u.qout < r.rp2)::INTEGER) OVER (PARTITION BY u.rivid ORDER BY u.time) AS event
+    FROM usable u JOIN return_periods r USING (rivid) WHERE r.rp2 IS NOT NULL AND NOT isnan(r.rp2::VARCHAR::DOUBLE)
+),
+events AS (
+    SELECT rivid, min(time) AS start_time, max(time) AS end_time, count(*)::INTEGER AS n_days, max(qout) AS peak, sum(qout) * 86400 AS volume_m3,
+        any_value([rp2, rp5, rp10, rp25, rp50, rp100]::VARCHAR[]::DOUBLE[]) AS rp
+    FROM rows WHERE qout >= rp2 GROUP BY rivid, event
+)
+SELECT rivid, start_time, end_time, n_days, peak,
+    (SELECT min(time) FROM usable u WHERE u.rivid = e.rivid AND u.time BETWEEN start_time AND end_time AND u.qout = peak) AS peak_time, volume_m3,
+    CASE WHEN NOT isnan(rp[6]) AND rp[6] <= peak THEN 100 WHEN NOT isnan(rp[5]) AND rp[5] <= peak THEN 50 WHEN NOT isnan(rp[4]) AND rp[4] <= peak THEN 25
+         WHEN NOT isnan(rp[3]) AND rp[3] <= peak THEN 10 WHEN NOT isnan(rp[2]) AND rp[2] <= peak THEN 5 ELSE 2 END::INTEGER AS return_period
+FROM events e
+"""
+
+MONTHLY_FLOW_RANK_SQL = _USABLE + r""",
+months AS (SELECT rivid, date_trunc('month', time)::DATE AS month_start, avg(qout) AS flow_mean FROM usable GROUP BY ALL)
+SELECT rivid, month_start, flow_mean, (count(*) OVER same)::INTEGER AS n_years, median(flow_mean) OVER same AS normal,
+    rank() OVER (PARTITION BY rivid, month(month_start) ORDER BY flow_mean) / (count(*) OVER same + 1) AS percentile
+FROM months WINDOW same AS (PARTITION BY rivid, month(month_start))
+"""

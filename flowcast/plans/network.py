@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ..operators import catchments, gauges, inflow, input_audit, quality
+from ..operators import balance, catchments, gauges, inflow, input_audit, quality
 from ..sources import dimensions
+from ..sources.members import parsed_member_rows
 from ..sources.tables import read_table
 
 GAUGE_START = dt.date(2025, 10, 1)
@@ -22,6 +23,12 @@ def forcing_id_profile_job(spark, folder):
     return quality.forcing_id_profile(read_table(spark, folder, "forcing_ids"), read_table(spark, folder, "connectivity"))
 
 
+def water_balance_job(spark, folder):
+    """Runoff into every VPU against the flow out of it, for each cycle and member."""
+    tables = [read_table(spark, folder, name) for name in ("runoff", "weights", "connectivity", "member_flow")]
+    return balance.water_balance(*tables[:3], parsed_member_rows(tables[3]))
+
+
 def catchment_summary_job(spark, folder):
     """Outlet and whole upstream catchment of every reach of the network."""
     return catchments.catchment_summary(*(read_table(spark, folder, name) for name in ("connectivity", "reaches", "weights")))

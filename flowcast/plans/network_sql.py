@@ -6,6 +6,8 @@ written into the statements.
 
 from __future__ import annotations
 
+from .forecast_sql import CLEAN_MEMBERS_CTE
+
 NETWORK_PROFILE_SQL = r"""
 WITH a AS (SELECT vpu, count(*) AS n_connect, max(n_up) AS max_n_up FROM connectivity GROUP BY vpu),
 b AS (SELECT vpucode AS vpu, count(*) AS n_basin FROM reaches GROUP BY vpucode)
@@ -155,3 +157,28 @@ SELECT vpu, coalesce(n_tot, 0)::BIGINT AS n_for_tot, coalesce(n_use, 0)::BIGINT
     coalesce(n_not_available, 0)::BIGINT AS n_not_available, coalesce(n_not_in_network, 0)::BIGINT AS n_not_in_network
 FROM (SELECT vpu FROM forcing_ids UNION SELECT vpu FROM connectivity) LEFT JOIN counts USING (vpu)
 """
+
+WATER_BALANCE_SQL = (
+    "WITH "
+    + INCREMENTS_CTE
+    + ", "
+    + CLEAN_MEMBERS_CTE.replace("parsed AS", "member_parts AS").replace("FROM parsed", "FROM member_parts")
+    + r""",
+inflow AS (
+    SELECT inc.cycle, inc.ensemble, w.rivid, sum(inc.increment * w.area_sqm) AS m3
+    FROM inc JOIN (SELECT DISTINCT rivid, cell_id, area_sqm FROM weights) w ON w.cell_id = inc.cell_id
+    WHERE inc.prev_step_h IS NOT NULL AND inc.increment IS NOT NULL GROUP BY ALL
+),
+entered AS (SELECT cycle, vpu, ensemble, sum(m3) AS runoff_m3 FROM inflow JOIN (SELECT DISTINCT vpu, rivid FROM weights) USING (rivid) GROUP BY ALL),
+outlet AS (
+    SELECT DISTINCT vpu, rivid FROM connectivity c
+    WHERE down_id = 0 OR NOT EXISTS (FROM connectivity d WHERE d.vpu = c.vpu AND d.rivid = c.down_id)
+),
+flow_out AS (
+    SELECT cycle, vpu, ensemble, sum(qout * CASE WHEN ensemble < 52 THEN 10800 ELSE 3600 END) AS outflow_m3
+    FROM clean SEMI JOIN outlet USING (vpu, rivid) WHERE qout IS NOT NULL GROUP BY ALL
+)
+SELECT cycle, vpu, ensemble, runoff_m3, outflow_m3, outflow_m3 / nullif(runoff_m3, 0) AS ratio
+FROM entered JOIN flow_out USING (cycle, vpu, ensemble)
+"""
+)

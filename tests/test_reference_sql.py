@@ -74,6 +74,9 @@ CASES = [
     ("short_state_series", forecast.short_state_series_job, forecast_sql.SHORT_STATE_SERIES_SQL),
     ("unparsed_cycle_dirs", listing.unparsed_cycle_dirs_job, listing_sql.UNPARSED_CYCLE_DIRS_SQL),
     ("missing_required_inputs", listing.missing_required_inputs_job, listing_sql.MISSING_REQUIRED_INPUTS_SQL),
+    ("flood_events", history.flood_events_job, history_sql.FLOOD_EVENTS_SQL),
+    ("monthly_flow_rank", history.monthly_flow_rank_job, history_sql.MONTHLY_FLOW_RANK_SQL),
+    ("water_balance", network.water_balance_job, network_sql.WATER_BALANCE_SQL),
     ("forcing_id_profile", network.forcing_id_profile_job, network_sql.FORCING_ID_PROFILE_SQL),
     ("reach_forecasts", forecast.reach_forecasts_job, forecast_sql.REACH_FORECASTS_SQL),
     ("reaches_without_forecast", forecast.reaches_without_forecast_job, forecast_sql.REACHES_WITHOUT_FORECAST_SQL),
