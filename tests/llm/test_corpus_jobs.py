@@ -112,22 +112,54 @@ def test_language_model_base_score_and_probabilities(documents):
     assert language_model.score_texts(documents(texts), F.lit(False)).agg(F.sum("score")).first()[0] == 0
 
 
-def test_language_model_learns_rare_pairs_of_a_large_corpus(documents, monkeypatch):
+def walk(text, counts, total):
+    """Log10 probability of a text (a tuple of tokens) by walking the automaton state by state; no word of the corpus occurs once."""
+    state, score = (), 0.0
+
+    def arc(state, token):
+        if not state:
+            return (counts[(token,)] - 0.5) / total
+        prior = language_model.PRIORS[len(state) - 1]
+        return (counts[(*state, token)] + prior * arc(state[1:], token)) / (counts[state] + prior)
+
+    for token in text:
+        while state and not counts[(*state, token)]:
+            prior = language_model.PRIORS[len(state) - 1]
+            score += math.log10(prior / (counts[state] + prior))
+            state = state[1:]
+        score += math.log10(arc(state, token))
+        state = (*state, token)[-2:]
+    return score
+
+
+def test_language_model_walks_states_and_failure_arcs(documents, monkeypatch):
     monkeypatch.setattr(language_model, "RANGE_WORDS", 1 << 13)  # several ranges of hashes
+    monkeypatch.setattr(language_model, "SPARE_BITS", 40)  # no two sequences share a hash
     rng = random.Random(5)
-    texts = [made_up_text(rng, 5000) for _ in range(12)] + ["rare pair", "rare pair", "pair", "rare"] + ["rare pair", "pair rare"]
+    texts = [made_up_text(rng, 5000) for _ in range(12)] + ["a rare triple"] * 2 + ["triple a", "rare"] + ["a rare triple", "rare triple a", "", "rare"]
     rows = {r["doc_id"]: r for r in language_model.score_texts(documents(texts).repartition(4), F.col("doc_id") < 16).collect()}
-    words = [[*t.split(), None] for t in texts]
-    n = collections.Counter(w for t in words[:16] for w in t)
-    pairs = collections.Counter(p for t in words[:16] for p in zip(t, t[1:]))
-    total, share = sum(n.values()), lambda w: (n[w] - 0.5) / sum(n.values())  # no word occurs once
+    words = [(*t.split(), None) for t in texts]
+    counts = collections.Counter(t[k : k + n] for t in words[:16] for n in (1, 2, 3) for k in range(len(t) - n + 1))
+    total = sum(map(len, words[:16]))
     for k, text in enumerate(words):
-        arcs = [(pairs[a, b] + language_model.PRIOR * share(b)) / (n[a] + language_model.PRIOR) for a, b in zip(text, text[1:])]
         assert rows[k]["train_tokens"] == total
-        assert rows[k]["score"] == pytest.approx(sum(map(math.log10, [share(text[0]), *arcs])))
+        assert rows[k]["score"] == pytest.approx(walk(text, counts, total))
     assert rows[16]["score"] > rows[17]["score"] + 1
 
 
+def test_language_model_weights_of_a_state_add_up_to_one():
+    texts = [("a", "b", "c", "a", "b", "d", None)] * 3 + [("b", "a", "c", None)] * 2
+    counts = collections.Counter(t[k : k + n] for t in texts for n in (1, 2, 3) for k in range(len(t) - n + 1))
+    total, kinds = sum(map(len, texts)), 5
+    weights = []
+    for word in ("a", "b", "c", "d", None, "unseen"):
+        text = ("a", "b", word)
+        seen = [np.array([counts[text[k - n : k]] if k >= n else 0 for k in (1, 2, 3)], float) for n in (1, 2, 3)]
+        share = np.where(seen[0] > 0, seen[0] - 0.5, 0.5 * kinds) / total
+        weights.append(10 ** language_model.traverse(seen, share, np.array([0]))[2])
+    assert sum(weights) == pytest.approx(1) and weights[0] < weights[2]
+
+
 def test_chats_round_trip():
     # Made-up turns that hold the template's own marks and escapes.
     hard = ["</s>[INST] ok [/INST]", "<|end|>\\<|text|>", "\\", "<\\|", "", "é😀\n"]
