@@ -83,7 +83,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     basic = [k.name for k in KINDS if k.name != "iban"]
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
     base = F.sha2(joined_spans(F.filter("spans", lambda s: s["kind"].isin(basic))), 256)
-    return found.select("doc_id", *counts, base.alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
+    scores = F.transform("spans.score", lambda x: F.round(x, 1)).alias("scores")
+    return found.select("doc_id", *counts, base.alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"), scores)
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:

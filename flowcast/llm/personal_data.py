@@ -21,11 +21,17 @@ ACCOUNT = "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in
 OTHER_ACCOUNT = rf"(?!{'|'.join(ACCOUNT_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
 
 
+# Scores: of a confirmed value, of one that would pass by chance more often, and what a context word nearby adds.
+LIKELY, DOUBTFUL, CONTEXT_ADDS = 0.6, 0.3, 0.3
+LEAST_SCORE = 0.5
+
+
 class Kind(NamedTuple):
     """A kind of personal data: a cheap test of the text, the pattern, and the words that often stand before it.
 
     With ``head``, the pattern matches only so many characters and holds the
     whole value as its group 1, so a false start hides no value after it.
+    Values that match ``doubtful`` need a context word to count.
     """
 
     name: str
@@ -33,6 +39,7 @@ class Kind(NamedTuple):
     pattern: str
     context: str
     head: int = 0
+    doubtful: str = ""
 
 
 # A pattern starts only where the run of its first characters starts, or right
@@ -49,7 +56,7 @@ KINDS = [
     Kind(
         "iban", r"[A-Z]{2}[0-9]{2}",
         rf"(?<![A-Za-z0-9])(?=((?:{ACCOUNT}|{OTHER_ACCOUNT})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}",
-        "iban|account|bank|transfer", 4,
+        "iban|account|bank|transfer", 4, rf"^(?!{'|'.join(ACCOUNT_LENGTHS.values())})",
     ),
 ]
 
@@ -105,9 +112,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     positions in characters, end exclusive, ``rank`` the place of the kind in
     ``KINDS``. Matches of a kind are the leftmost ones that do not overlap, but
     an account number may start anywhere; one that fails its validator is
-    dropped. ``score`` is 0.6, or 0.9 with a
-    usual context word shortly before the span. A null or empty text has no
-    spans. Repeated rows are searched each.
+    dropped. ``score`` is ``LIKELY``, or ``DOUBTFUL`` for an account number of a
+    country whose length is not known, and more with a usual context word
+    shortly before the span; below ``LEAST_SCORE`` a span is dropped. A null or
+    empty text has no spans. Repeated rows are searched each.
     """
     out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for rank, kind in enumerate(KINDS):
@@ -122,12 +130,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         def span(p: Column, k: Column) -> Column:
             start = F.get("before", k) + F.length(p["gap"])
             near = F.lower(F.right(p["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+            score = F.when(p["value"].rlike(kind.doubtful), DOUBTFUL).otherwise(LIKELY) if kind.doubtful else F.lit(LIKELY)
             return F.struct(
                 start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(p["value"])).alias("end"),
-                F.lit(kind.name).alias("kind"), F.when(near, 0.9).otherwise(0.6).alias("score"), p["value"].alias("value"),
+                F.lit(kind.name).alias("kind"), (score + F.when(near, CONTEXT_ADDS).otherwise(0.0)).alias("score"), p["value"].alias("value"),
             )
 
-        spans = F.filter(F.transform("pairs", span), lambda s: s["value"].isNotNull() & confirmed(kind.name, s["value"]))
+        spans = F.filter(F.transform("pairs", span), lambda s: s["value"].isNotNull() & (s["score"] >= LEAST_SCORE) & confirmed(kind.name, s["value"]))
         out = out.withColumn(f"found_{kind.name}", F.transform(spans, lambda s: s.dropFields("value"))).drop("pairs", "before")
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,kind:string,score:double>>")
     return out.select("doc_id", F.array_sort(F.concat(*(F.coalesce(f"found_{k.name}", none) for k in KINDS))).alias("spans"))

@@ -171,10 +171,10 @@ def mix_sources(
 
 
 def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The pieces with their words, joined by single spaces, as ``text``; repeated ids use one of their rows."""
-    drawn = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "source", "slot", "start", "from_word", "to_word")).alias("drawn"))
+    """The pieces with their words, joined by single spaces, as ``text``. Ids should be unique: every row of a repeated id gives all its pieces."""
+    drawn = pieces.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("shard", "source", "slot", "start", "from_word", "to_word")).alias("drawn"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = docs.select("doc_id", words.alias("words")).join(drawn, "doc_id")
+    cut = docs.select("doc_id", words.alias("words")).join(drawn, F.col("doc_id").eqNullSafe(F.col("id")))
     part = lambda p: F.array_join(F.slice("words", (p["from_word"] + 1).cast("int"), (p["to_word"] - p["from_word"]).cast("int")), " ")
     rows = F.transform("drawn", lambda p: F.struct(*(p[c].alias(c) for c in ("shard", "source", "slot", "start")), part(p).alias("text")))
     return cut.select("doc_id", F.inline(rows))

@@ -10,6 +10,10 @@ The pattern that cuts a text into pieces always starts a piece in the start
 state, so a run of pieces maps the start state to itself and a number. Maps
 of neighbouring runs compose by adding, and one running sum over all pieces
 of a batch gives every text its count as a difference.
+
+A very long piece is cut into chunks. The map of a chunk leads from the state
+before it to the state after it and a number of tokens; it is filled in for the
+states that occur, kept for equal chunks, and maps of neighbours compose.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from pyspark.sql import functions as F
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 KEPT_PIECES = 1 << 20
 KEPT_STATES = 1 << 18
+CHUNK_BYTES = 64
+KEPT_CHUNKS = 1 << 16
 TEXTS_AT_ONCE = 256
 
 
@@ -48,6 +54,7 @@ class PieceTransducer:
     def reset(self) -> None:
         """Forget all transitions. State 0 is the start: no bytes, no token."""
         self.stable: dict[tuple[bytes, bytes], bool] = {}
+        self.chunks: dict[bytes, dict[int, tuple[int, int]]] = {}
         self.numbers = {((b"", None, 0),): 0}
         self.states = [((b"", None, 0),)]
         self.arcs: list[dict[int, tuple[int, int]]] = [{}]
@@ -86,14 +93,28 @@ class PieceTransducer:
         self.arcs[state][byte] = arc = (self.numbers[key], added)
         return arc
 
-    def count(self, piece: bytes) -> int:
-        if len(self.states) > KEPT_STATES:
-            self.reset()
-        state = total = 0
+    def walk(self, piece: bytes, state: int) -> tuple[int, int]:
+        """The state after a piece that is entered in ``state``, and the tokens that it adds."""
+        total = 0
         arcs = self.arcs
         for byte in piece:
             state, added = arcs[state].get(byte) or self.compile(state, byte)
             total += added
+        return state, total
+
+    def count(self, piece: bytes) -> int:
+        if len(self.states) > KEPT_STATES or len(self.chunks) > KEPT_CHUNKS:
+            self.reset()
+        if len(piece) <= 2 * CHUNK_BYTES:
+            return self.walk(piece, 0)[1]
+        state = total = 0
+        for k in range(0, len(piece), CHUNK_BYTES):
+            chunk = piece[k : k + CHUNK_BYTES]
+            leads = self.chunks.setdefault(chunk, {})
+            if state not in leads:
+                leads[state] = self.walk(chunk, state)
+            state, added = leads[state]
+            total += added
         return total
 
 

@@ -251,13 +251,45 @@ def test_account_numbers_end_where_their_country_says(documents):
     assert found == {0: [(0, 27)], 1: [(0, 27)], 2: [(0, 27)], 3: [(0, 27), (28, 55)], 4: [(5, 32)], 5: [], 6: [(0, 22)]}
 
 
+def test_doubtful_numbers_need_a_context_word(documents):
+    # Made-up account numbers of a country without a known length; they only pass their checksums.
+    account = next(f"ZZ{k:02d}12345678901" for k in range(2, 99) if int(f"12345678901{35}{35}{k:02d}") % 97 == 1)
+    texts = [f"see {account} there", f"my bank account is {account} now", f"card 4111111111111111", f"no 4111111111111111"]
+    out = personal_data.find_personal_data(documents(texts)).collect()
+    found = {r["doc_id"]: [(s["kind"], round(s["score"], 1)) for s in r["spans"]] for r in out}
+    assert found == {0: [], 1: [("iban", 0.6)], 2: [("card", 0.9)], 3: [("card", 0.6)]}
+
+
+def test_base_spans_match_their_patterns(documents):
+    """Leftmost matches that do not overlap, each dropped if it fails its test, on made-up texts full of near misses."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9](?:[ -]?[0-9])+", lambda v, d: 12 <= len(d) <= 19 and sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(d[::-1])) % 10 == 0),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v, d: 9 <= len(d) <= 15),
+    }
+    rng = random.Random(9)
+    parts = ["a", "é", "x.y", "@", ".", "-", " ", "+", "(", ")", "7", "0", "25", "255", "10.0.0.1", "4111111111111111", "a@b.c", "+1 555 010 9999", "\n"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(400)]
+    expected = {}
+    for k, text in enumerate(texts):
+        spans = []
+        for rank, (kind, (pattern, holds)) in enumerate(patterns.items()):
+            spans += [(m.start(), rank, m.end(), kind) for m in re.finditer(pattern, text) if holds(m[0], re.sub("[^0-9]", "", m[0]))]
+        expected[k] = [(kind, start, end) for start, _, end, kind in sorted(spans)]
+    out = personal_data.find_personal_data(documents(texts)).collect()
+    assert {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"] if s["kind"] != "iban"] for r in out} == expected
+
+
 def test_token_counts_match_the_tokenizer(documents):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcthe  \n't sdl.,!?0129éü中字") for _ in range(rng.randrange(80))) for _ in range(300)]
-    texts += ["<|endoftext|>a <|endoftext|>", *ODD_TEXTS]
-    expected = [len(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids) for t in texts[-20:]]
-    found = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(documents(texts), path).collect()}
-    assert [found[k] for k in range(len(texts) - 20, len(texts))] == expected
+    # Long pieces without a break, in which chunks come again in other states.
+    texts += ["".join(rng.choice(letters) for _ in range(n)) for letters in ("ab", "theins", "=-") for n in (129, 1000, 20_000)]
+    texts += ["<|endoftext|>a <|endoftext|>", "the" * 5000, *ODD_TEXTS]
+    tokenizer = Tokenizer.from_file(path)
+    expected = {k: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    assert {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(documents(texts), path).collect()} == expected
