@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 from flowcast.llm.words import STEP, find_words, mix, text_blocks
 from flowcast.session import cut_lineage
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 RANGE_WORDS = 1 << 20
 END = np.uint64(0x2545F4914F6CDD1D)
 # The arcs of a context of one or of two words and its failure arc weigh the same when the context was seen this often.
 PRIORS = (1000, 10)
 GRAMS = ("words", "pairs", "triples")
-# Hashes of sequences have this many bits more than it takes to number all tokens: one in 65,000 meets another.
-SPARE_BITS = 16
+# Hashes of sequences have this many bits more than it takes to number all tokens: one in 16,000 meets another.
+SPARE_BITS = 14
 
 BLOCKS = "block long, doc_id array<long>, learn array<boolean>, n_tokens array<int>, size long, tokens binary, words binary"
 SENT = f"range long, block long, {', '.join(f'{g} binary, {g}_counts binary' for g in GRAMS)}"
