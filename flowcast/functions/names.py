@@ -21,11 +21,6 @@ def base_name(path: Column | str) -> Column:
     return F.element_at(F.split(col_of(path), "/"), -1)
 
 
-def parent_dir(path: Column | str) -> Column:
-    """Path without its last part (empty for top-level names)."""
-    return F.regexp_extract(col_of(path), r"^(.*)/[^/]*$", 1)
-
-
 def tag_to_timestamp(ymd: Column, hh: Column) -> Column:
     """Timestamp (without zone) of a YYYYMMDD date and HH hour given as text; NULL when invalid."""
     return F.try_make_timestamp_ntz(

@@ -29,15 +29,6 @@ def first_day_means(nces: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def record_grid(reaches: DataFrame) -> DataFrame:
-    """Every 3-hour step of each (vpu, year, rivid): 2920 rows, 2928 in leap years."""
-    jan1 = F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    dec31 = F.make_timestamp_ntz(F.col("year"), F.lit(12), F.lit(31), F.lit(21), F.lit(0), F.lit(0))
-    return reaches.select(
-        "vpu", "year", "rivid", F.explode(F.sequence(jan1, dec31, F.expr("INTERVAL 3 HOURS"))).alias("time")
-    )
-
-
 RECORD_KEYS = ("vpu", "year", "rivid")
 
 
@@ -90,8 +81,3 @@ def record_upsert(nces: DataFrame) -> DataFrame:
     year.
     """
     return record_from_contributions(record_contributions(nces))
-
-
-def latest_cycle(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Newest write wins per ``key`` (rows carry ``cycle`` and ``qout``)."""
-    return rows.groupBy(*key).agg(F.max_by("qout", "cycle").alias("qout"), F.max("cycle").alias("cycle"))

@@ -230,7 +230,7 @@ def daily_forecast_cycle(
         root = out_root.rstrip("/")
         sinks.write_members(clean, f"{root}/members")
         sinks.write_means(nces, f"{root}/means")
-        sinks.write_cycle_table(map_table, f"{root}/map_style_tables", nces, sort=["comid", "timestamp"])
+        sinks.write_map_table(map_table, f"{root}/map_style_tables", nces, skip_existing=False)
         sinks.write_map_csv_by_time(products.map_rows_by_time(map_table), f"{root}/map_style_csv")
         sinks.write_warnings(warnings, f"{root}/warnings", nces)
         record_store.apply_cycles(record.record_contributions(nces), f"{root}/record", nces)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,10 +58,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, "stage")
+    if stages := getattr(_OPEN, "stages", None):
+        stages[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+_OPEN = threading.local()
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``cut_lineage`` wrote inside the block, at its end.
+
+    For work whose results are stored when the block ends, such as one batch
+    of a stream; DataFrames made inside must not be used after it.
+    """
+    _OPEN.stages = [*getattr(_OPEN, "stages", []), []]
+    try:
+        yield
+    finally:
+        for path in _OPEN.stages.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder ``{checkpoint dir}/{name}-{uuid}`` for intermediate tables of one run."""
     import uuid

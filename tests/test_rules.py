@@ -112,11 +112,6 @@ def test_record_fails_off_grid(spark):
         record.record_upsert(nces(spark, rows)).collect()
 
 
-def test_record_grid_of_leap_year(spark):
-    years = spark.createDataFrame([(1, 2024, 5)], "vpu int, year int, rivid bigint")
-    assert record.record_grid(years).count() == 2928
-
-
 def test_init_state_needs_eight_steps_in_every_reach(spark):
     full = [(CYCLE, 1, 1, T0 + dt.timedelta(hours=3 * i), float(i)) for i in range(8)]
     short = [(CYCLE, 2, 2, T0 + dt.timedelta(hours=3 * i), float(i)) for i in range(7)]
