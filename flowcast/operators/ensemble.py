@@ -55,33 +55,16 @@ def folder_axes(member_rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_cube(clean: DataFrame, axes: DataFrame | None = None, reaches: DataFrame | None = None) -> DataFrame:
+def forecast_cube(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
     """All members of each (cycle, vpu) on the union of their time axes, gaps NULL.
 
     Rows: every reach with a row in the (cycle, vpu) x every member present
-    there x every time present there. The per-folder axes (``folder_axes``:
-    at most 52 members and a few hundred times) are arrays on one row per folder,
-    broadcast onto the reaches and exploded; the delivered values are merged
-    in by a union and an aggregation on the reach partitioning, so no join on
-    the wide key and no region-sized task is needed. ``reaches (cycle, vpu,
-    rivid)``, where they are known, save a second pass over the clean rows.
+    there x every time present there. The gaps are filled in the arrays of
+    each reach, so the clean rows are shuffled once and the grid never is.
     """
     if axes is None:
         axes = folder_axes(clean)
-    if reaches is None:
-        reaches = clean.select("cycle", "vpu", "rivid").distinct()
-    grid = (
-        attach_group_values(reaches, axes, ["cycle", "vpu"])
-        .select("cycle", "vpu", "rivid", F.explode("members").alias("ensemble"), "times")
-        .select("cycle", "vpu", "rivid", "ensemble", F.explode("times").alias("time"))
-        .withColumn("qout", F.lit(None).cast("double"))
-    )
-    values = clean.select("cycle", "vpu", "rivid", "ensemble", "time", "qout")
-    return (
-        values.unionByName(grid)
-        .groupBy("cycle", "vpu", "rivid", "ensemble", "time")
-        .agg(F.max("qout").alias("qout"))
-    )
+    return cube_rows(cube_arrays(clean, axes), axes)
 
 
 def cube_arrays(clean: DataFrame, axes: DataFrame) -> DataFrame:
@@ -89,14 +72,13 @@ def cube_arrays(clean: DataFrame, axes: DataFrame) -> DataFrame:
 
     ``axes`` (``folder_axes``) holds the members and times behind these places,
     once for each cycle and VPU. Clean rows are partitioned by reach already,
-    so the arrays are built where the rows are. Flows keep the single
-    precision in which members deliver them.
+    so the arrays are built where the rows are.
     """
     keys = ["cycle", "vpu", "rivid"]
-    cell = F.struct("time", F.col("qout").cast("float").alias("qout"))
+    cell = F.struct("time", "qout")
     series = clean.groupBy(*keys, "ensemble").agg(F.collect_list(cell).alias("cells"))
     series = attach_group_values(series, axes.select("cycle", "vpu", "times"), ["cycle", "vpu"])
-    no_flow = F.lit(None).cast("float")
+    no_flow = F.lit(None).cast(clean.schema["qout"].dataType)
     gaps = F.transform(F.array_except("times", F.col("cells.time")), lambda t: F.struct(t.alias("time"), no_flow.alias("qout")))
     flows = F.transform(F.array_sort(F.concat("cells", gaps)), lambda c: c["qout"])
     reaches = series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("ensemble", flows.alias("flows")))).alias("_have"))

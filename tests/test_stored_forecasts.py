@@ -47,12 +47,12 @@ def test_a_cube_reads_back_as_it_was(spark, members):
     assert some == [r for r in cube if r[0] == C1 and r[3] in (1, 52) and r[4] in axis[r[1]][1:3]]
 
 
-def test_cube_of_delivered_members(spark, sf_small):
-    clean = forecast.clean_members(spark, sf_small)
-    axes = ensemble.folder_axes(clean)
-    stored = ensemble.cube_rows(ensemble.cube_arrays(clean, axes), axes)
-    cube = forecast.forecast_cube_job(spark, sf_small).select(*stored.columns)
-    assert cube.exceptAll(stored).isEmpty() and stored.exceptAll(cube).isEmpty()
+def test_a_cube_holds_every_reach_member_and_time(members):
+    found = {tuple(r)[:5]: r.qout for r in ensemble.forecast_cube(members).collect()}
+    delivered = {tuple(r)[:5]: r.qout for r in members.select("cycle", "vpu", "rivid", "ensemble", "time", "qout").collect()}
+    axes = {(C1, 1): ((10, 11), (1, 2, 52), hours(C1, 1, 2, 3, 6)), (C1, 2): ((20,), (1,), hours(C1, 3, 6)), (C2, 1): ((10,), (1,), hours(C2, 3))}
+    cells = [(c, v, r, m, t) for (c, v), (reaches, numbers, times) in axes.items() for r in reaches for m in numbers for t in times]
+    assert found == {cell: delivered.get(cell) for cell in cells}
 
 
 def test_missing_steps_of_absent_members_and_odd_times(spark):
