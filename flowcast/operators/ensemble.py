@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import attach_group_values
+from ..session import cut_lineage
 
 ENSEMBLE_MEMBERS = tuple(range(1, 52))  # members 1..51; 52 is the high-resolution run
 HIGH_RES_MEMBER = 52
@@ -62,8 +62,7 @@ def forecast_cube(clean: DataFrame, axes: DataFrame | None = None) -> DataFrame:
     there x every time present there. The gaps are filled in the arrays of
     each reach, so the clean rows are shuffled once and the grid never is.
     """
-    if axes is None:
-        axes = folder_axes(clean)
+    axes = cut_lineage(folder_axes(clean) if axes is None else axes)
     return cube_rows(cube_arrays(clean, axes), axes)
 
 
@@ -71,25 +70,25 @@ def cube_arrays(clean: DataFrame, axes: DataFrame) -> DataFrame:
     """The cube with one row for each reach, ``(cycle, vpu, rivid, flows)``: ``flows[m][t]`` of the m-th member at the t-th time.
 
     ``axes`` (``folder_axes``) holds the members and times behind these places,
-    once for each cycle and VPU. Clean rows are partitioned by reach already,
+    once for each cycle and VPU; it is read more than once, so it should be stored. Clean rows are partitioned by reach already,
     so the arrays are built where the rows are.
     """
     keys = ["cycle", "vpu", "rivid"]
     cell = F.struct("time", "qout")
     series = clean.groupBy(*keys, "ensemble").agg(F.collect_list(cell).alias("cells"))
-    series = attach_group_values(series, axes.select("cycle", "vpu", "times"), ["cycle", "vpu"])
+    series = series.join(axes.select("cycle", "vpu", "times"), ["cycle", "vpu"])
     no_flow = F.lit(None).cast(clean.schema["qout"].dataType)
     gaps = F.transform(F.array_except("times", F.col("cells.time")), lambda t: F.struct(t.alias("time"), no_flow.alias("qout")))
     flows = F.transform(F.array_sort(F.concat("cells", gaps)), lambda c: c["qout"])
     reaches = series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("ensemble", flows.alias("flows")))).alias("_have"))
-    reaches = attach_group_values(reaches, axes.select("cycle", "vpu", "members", F.size("times").alias("_n")), ["cycle", "vpu"])
+    reaches = reaches.join(axes.select("cycle", "vpu", "members", F.size("times").alias("_n")), ["cycle", "vpu"])
     member = lambda m: F.coalesce(F.try_element_at("_have", m), F.array_repeat(no_flow, F.col("_n")))
     return reaches.select(*keys, F.transform("members", member).alias("flows"))
 
 
 def cube_rows(arrays: DataFrame, axes: DataFrame, members: list[int] | None = None, steps: tuple[int, int] | None = None) -> DataFrame:
     """Rows of ``cube_arrays`` as ``(cycle, vpu, rivid, ensemble, time, qout)``: all, or some ``members`` and the places ``steps`` of the time axis, end excluded."""
-    rows = attach_group_values(arrays, axes.select("cycle", "vpu", "members", "times"), ["cycle", "vpu"])
+    rows = arrays.join(axes.select("cycle", "vpu", "members", "times"), ["cycle", "vpu"])
     rows = rows.select("cycle", "vpu", "rivid", "times", F.inline(F.arrays_zip(F.col("members").alias("ensemble"), "flows")))
     if members is not None:
         rows = rows.where(F.col("ensemble").isin(members))

@@ -97,7 +97,7 @@ def forecast_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """All 52 members of every cycle and VPU on the union of their time axes."""
     parsed = parsed_member_rows(read_table(spark, folder, "member_flow"))
     # The axes come from narrow columns of the scan; only the clean rows are shuffled.
-    return ensemble.forecast_cube(latest_delivery(parsed.repartition("rivid")), cut_lineage(ensemble.folder_axes(parsed)))
+    return ensemble.forecast_cube(latest_delivery(parsed.repartition("rivid")), ensemble.folder_axes(parsed))
 
 
 REQUESTED_REACHES = 10
