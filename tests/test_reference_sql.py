@@ -76,7 +76,6 @@ CASES = [
     ("missing_required_inputs", listing.missing_required_inputs_job, listing_sql.MISSING_REQUIRED_INPUTS_SQL),
     ("flood_events", history.flood_events_job, history_sql.FLOOD_EVENTS_SQL),
     ("monthly_flow_rank", history.monthly_flow_rank_job, history_sql.MONTHLY_FLOW_RANK_SQL),
-    ("water_balance", network.water_balance_job, network_sql.WATER_BALANCE_SQL),
     ("forcing_id_profile", network.forcing_id_profile_job, network_sql.FORCING_ID_PROFILE_SQL),
     ("reach_forecasts", forecast.reach_forecasts_job, forecast_sql.REACH_FORECASTS_SQL),
     ("reaches_without_forecast", forecast.reaches_without_forecast_job, forecast_sql.REACHES_WITHOUT_FORECAST_SQL),
@@ -112,3 +111,13 @@ def test_irregular_rows(spark, odd_dir, duck_odd, name, job, sql):
             job(spark, odd_dir).collect()
         return
     assert oracle.diff(job(spark, odd_dir), duck_odd, sql) is None
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_water_balance(spark, request, folder):
+    """Volumes are sums of many millions, whose last digits depend on the order of adding, so they are compared by relative size."""
+    path = request.getfixturevalue(folder)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in network.water_balance_job(spark, path).collect()}
+    expected = {r[:3]: r[3:] for r in oracle.duck_connection(path).sql(network_sql.WATER_BALANCE_SQL).fetchall()}
+    assert found.keys() == expected.keys() and found
+    assert all(found[k] == pytest.approx(expected[k], rel=1e-9) for k in found)
