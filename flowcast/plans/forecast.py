@@ -11,7 +11,7 @@ from .. import record_store, sinks
 from ..functions.times import wall_clock
 from ..operators import ensemble, exports, outlook, products, quality, record, series, skill, state
 from ..session import cut_lineage, work_folder
-from ..sources.members import clean_member_rows, latest_delivery, parsed_member_rows, quarantined_rows, scan_member_files
+from ..sources.members import clean_member_rows, gathered_by_reach, latest_delivery, parsed_member_rows, quarantined_rows, scan_member_files
 from ..sources.tables import read_table
 
 
@@ -95,9 +95,10 @@ def ensemble_stack_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """All 52 members of every cycle and VPU on the union of their time axes."""
-    parsed = parsed_member_rows(read_table(spark, folder, "member_flow"))
+    members = read_table(spark, folder, "member_flow")
+    parsed = parsed_member_rows(members)
     # The axes come from narrow columns of the scan; only the clean rows are shuffled.
-    return ensemble.forecast_cube(latest_delivery(parsed.repartition("rivid")), ensemble.folder_axes(parsed))
+    return ensemble.forecast_cube(latest_delivery(gathered_by_reach(parsed, members)), ensemble.folder_axes(parsed))
 
 
 REQUESTED_REACHES = 10
@@ -217,7 +218,7 @@ def daily_forecast_cycle(
     parsed = parsed_member_rows(members)
     if cycle is not None:
         parsed = parsed.filter(F.col("cycle") == wall_clock(cycle))
-    clean = latest_delivery(parsed.repartition("rivid"))
+    clean = latest_delivery(gathered_by_reach(parsed, members))
     if out_root is not None:
         clean = cut_lineage(clean)  # three products read it
     nces = cut_lineage(ensemble.ensemble_mean(clean))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcast.operators import calendar, catalog, ensemble, gauges, products, quality, record, state
+from flowcast.sources import members
 from flowcast.sources.members import clean_member_rows
 
 T0 = dt.datetime(2026, 6, 1, 3)
@@ -362,3 +363,12 @@ def test_calendar_rejects_bad_months_and_too_negative_days(spark):
     # a day that does not exist in a month (30 February) is skipped, not an error
     got = calendar.calendar_sequence(spark, start, stop, calendar.Pattern(monthdays=(30,))).collect()
     assert got == []
+
+
+def test_partitions_of_member_rows_grow_with_the_table_and_split_a_long_history(spark, monkeypatch):
+    monkeypatch.setattr(members, "TASK_ROWS", 2, raising=False)
+    rows = [(f"outputs/202606{d:02d}.00/Qout_101_1.nc", 7, T0 + dt.timedelta(days=d), 1.0, T0) for d in range(1, 31)]
+    clean = clean_member_rows(spark.createDataFrame(rows, "source_file string, rivid long, time timestamp_ntz, qout double, landed_at timestamp_ntz"))
+    found = clean.select(F.spark_partition_id().alias("p"), "cycle").collect()
+    assert len(found) == 30
+    assert len({r.p for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
