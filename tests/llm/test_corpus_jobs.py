@@ -46,6 +46,29 @@ def test_near_duplicates_match_brute_force(documents):
     assert found == {i: (group[i], len(s)) for i, s in enumerate(sets)}
 
 
+def test_sets_at_the_limit_of_similarity_agree_in_more_parts_than_they_can_spare():
+    rng = np.random.default_rng(3)
+    for percent in (80, 90):
+        for size in [*range(4, 60), 100, 333, 1000, 5000]:
+            tokens = rng.integers(0, 1 << 63, 2 * size, np.uint64) * np.uint64(2)
+            common = -(-size * percent // 100)
+            own = (100 * common // percent - size) if size > common else 0  # tokens that only the second set has
+            for a, b in [(tokens[:size], tokens[size - common : size + own]), (tokens[:size], tokens[:common])]:
+                if set(a) == set(b) or 100 * len(set(a) & set(b)) < percent * len(set(a) | set(b)):
+                    continue
+                parts = [list(shingle_join.set_parts(np.sort(x), percent)) for x in (a, b)]
+                agreed = [(np.intersect1d(p, q), s, t) for s, p in parts[0] for t, q in parts[1]]
+                assert any(len(same) > max(s, t) for same, s, t in agreed)
+
+
+def test_unrelated_texts_that_share_single_passages_are_no_candidates(documents):
+    rng = random.Random(5)
+    passages = {(i, j): made_up_text(rng, 30, 10**6) for i in range(30) for j in range(i)}  # made up, one for each pair of texts
+    texts = [" ".join(p for pair, p in passages.items() if i in pair) for i in range(30)]
+    sets = shingle_join.shingle_table(documents(texts), width=3, percent=90).withColumnRenamed("doc_id", "leader")
+    assert shingle_join.candidate_links(sets).where("a != b").count() == 0
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert shingle_join.near_duplicates(documents([])).collect() == []
 
