@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as P
+from flowcast.llm import line_dedup
+from flowcast.session import cut_lineage
 
 DOCS = "doc_id long, text string, source string, n_chars int, score int"
 NOUNS = "river bridge harbour meadow lantern orchard village mountain kettle garden window valley".split()
@@ -53,6 +55,21 @@ def test_line_stage_changes_texts_and_their_length(spark, docs, folder):
     assert out[203]["n_chars"] == len(out[203]["text"]) and out[205]["text"] is None and len(out) == docs.count()
 
 
+def test_line_stage_cleans_each_text_once_and_stores_no_copy_of_the_texts(spark, docs, folder, monkeypatch):
+    stored = []
+
+    def noted(df):
+        stored.append(df.columns)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(P, "cut_lineage", noted)
+    monkeypatch.setattr(line_dedup, "cut_lineage", noted)
+    out = P.drop_repeated_lines(spark, docs, folder)
+    assert stored and not [columns for columns in stored if "text" in columns]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_join(") == 1
+
+
 def test_near_duplicate_stage_keeps_the_first_of_a_group(spark, docs, folder):
     assert ids(docs) - ids(P.drop_near_duplicates(spark, docs, folder)) == {201}
 
