@@ -372,3 +372,17 @@ def test_partitions_of_member_rows_grow_with_the_table_and_split_a_long_history(
     found = clean.select(F.spark_partition_id().alias("p"), "cycle").collect()
     assert len(found) == 30
     assert len({r.p for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_partitions_of_member_rows_are_not_merged_into_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(members, "TASK_ROWS", 2)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(f"outputs/202606{d:02d}.00/Qout_101_1.nc", 7, T0 + dt.timedelta(days=d), 1.0, T0) for d in range(1, 31)]
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        clean = clean_member_rows(spark.createDataFrame(rows, "source_file string, rivid long, time timestamp_ntz, qout double, landed_at timestamp_ntz"))
+        found = clean.select(F.spark_partition_id().alias("p"), "cycle").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len(found) == 30
+    assert len({r.p for r in found}) > 8
