@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -386,3 +387,14 @@ def test_partitions_of_member_rows_are_not_merged_into_large_ones(spark, monkeyp
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert len(found) == 30
     assert len({r.p for r in found}) > 8
+
+
+def test_a_large_member_table_is_dealt_over_few_partitions_before_many(spark, monkeypatch):
+    monkeypatch.setattr(members, "TASK_ROWS", 2)
+    monkeypatch.setattr(members, "DIRECT_PARTITIONS", 4, raising=False)
+    rows = [(f"outputs/202606{d:02d}.00/Qout_101_1.nc", 7, T0 + dt.timedelta(days=d), float(d), T0) for d in range(1, 31)]
+    clean = clean_member_rows(spark.createDataFrame(rows, "source_file string, rivid long, time timestamp_ntz, qout double, landed_at timestamp_ntz"))
+    assert sorted(r.qout for r in clean.collect()) == [float(d) for d in range(1, 31)]
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    first, then = (re.search(rf"hashpartitioning\(cycle#\d+, vpu#\d+, rivid#\d+L, {n}\), REPARTITION_BY_NUM", plan) for n in (4, 16))
+    assert first and then
