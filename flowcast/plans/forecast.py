@@ -11,7 +11,7 @@ from .. import record_store, sinks
 from ..functions.times import wall_clock
 from ..operators import ensemble, exports, outlook, products, quality, record, series, skill, state
 from ..session import cut_lineage, work_folder
-from ..sources.members import clean_member_rows, gathered_by_reach, latest_delivery, parsed_member_rows, quarantined_rows, scan_member_files
+from ..sources.members import clean_member_rows, counted_files, gathered_by_reach, latest_delivery, parsed_member_rows, quarantined_rows, scan_member_files
 from ..sources.tables import read_table
 
 
@@ -194,8 +194,12 @@ def warning_hydrographs_job(spark: SparkSession, folder: str, out_root: str | No
 
 
 def members_from_files(spark: SparkSession, root: str, extension: str = ".parquet") -> DataFrame:
-    """Clean member rows of a tree of delivered member files."""
-    return clean_member_rows(scan_member_files(spark, root, extension)).drop("landed_at")
+    """Clean member rows of a tree of delivered member files.
+
+    The tree has thousands of files, so names and row counts come from one pass over them.
+    """
+    delivered = scan_member_files(spark, root, extension)
+    return clean_member_rows(delivered, counted_files(delivered)).drop("landed_at")
 
 
 def daily_forecast_cycle(

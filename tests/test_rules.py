@@ -308,6 +308,37 @@ def test_member_files_scan_names_rows_by_file(spark, tmp_path):
     assert [(r.cycle, r.vpu, r.ensemble, r.qout) for r in out] == [(CYCLE, 101, 7, 2.5)]
 
 
+def test_rows_with_counted_files_are_not_read_before_they_are_needed(spark):
+    names = [f"outputs/20260601.00/Qout_101_{m}.nc" for m in (1, 1, 2)] + ["outputs/notes.txt"]
+    rows = spark.createDataFrame([(n, k, T0, 1.5, T0) for k, n in enumerate(names)], "source_file string, rivid bigint, time timestamp_ntz, qout float, landed_at timestamp_ntz")
+    files = members.counted_files(rows)
+    assert {r.source_file: r.n_rows for r in files.collect()} == {names[0]: 2, names[2]: 1, names[3]: 1}
+    assert sorted(r.rivid for r in clean_member_rows(rows, files).collect()) == [0, 1, 2]
+    clean_member_rows(rows.where(F.raise_error(F.lit("the rows were read")).isNull()), files)
+
+
+def test_a_tree_of_files_is_read_once_before_the_rows(spark, tmp_path, monkeypatch):
+    """A repeated row, missing flows and a file without rows, beside files that aren't member output."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from flowcast.plans import forecast
+
+    later = T0 + dt.timedelta(hours=1)
+    delivered = {"Qout_101_1.nc": [(1, T0, 1.0, T0), (1, T0, 1.0, T0), (1, T0, 2.0, later)], "Qout_101_2.nc": [(1, T0, math.nan, T0), (2, T0, None, T0)],
+                 "Qout_101_3.nc": [], "Qout_101.nc": [(1, T0, 9.0, T0)], "nces_avg_101.nc": [(1, T0, 9.0, T0)]}
+    schema = pa.schema({"rivid": pa.int64(), "time": pa.timestamp("us"), "qout": pa.float32(), "landed_at": pa.timestamp("us")})
+    folder = tmp_path / "20260601.00"
+    folder.mkdir()
+    for name, rows in delivered.items():
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), str(folder / name))
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda rows: pytest.fail("the files were opened only to count their rows"))
+    found = forecast.members_from_files(spark, str(tmp_path), ".nc").collect()
+    assert sorted((r.cycle, r.vpu, r.ensemble, r.rivid, r.time, r.qout) for r in found) == [
+        (CYCLE, 101, 1, 1, T0, 2.0), (CYCLE, 101, 2, 1, T0, None), (CYCLE, 101, 2, 2, T0, None),
+    ]
+
+
 def test_union_vpus_fills_and_skips_empty(spark):
     a = spark.createDataFrame([(1, 1.0)], "comid bigint, mean double")
     b = spark.createDataFrame([(2, float("nan"), 3)], "comid bigint, mean double, thickness int")
