forecast_verification: shuffle member rows once instead of twice

Symptom: The job shuffled 4.56 MB for each MB of member rows that it read.
Evidence: On 0.11 GB it shuffled all rows for the ensemble means (202 MB), the same rows again for the forecasts (187 MB), and the gathered forecasts for the join with the record (101 MB). The record uses only the first day of the means.
Fix: For the record, only rows that can lie in a first day are shuffled. The other rows are gathered by VPU, reach and time, the keys of the join, so the forecasts stay where they are. File names, row counts and first times come from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1693 -> 1330 s, shuffle 8.85 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 471 -> 378 MB; at 6 GB of input CPU 8788 -> 6200 s, shuffle 53.06 -> 38.04 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 13.26 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 1775 -> 1473 s, shuffle 8.85 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.21 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 471 -> 378 MB.

@@ -29,6 +29,19 @@ def first_day_means(nces: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def first_day_members(clean: DataFrame, starts: DataFrame) -> DataFrame:
+    """The member rows whose means can lie in the first day of their cycle and VPU, for ``record_contributions``.
+
+    ``starts`` has the earliest ``time`` of each member file. One limit on the
+    hours since the cycle serves all folders, so some later rows can remain;
+    it needs no join, and so Spark applies it before it shuffles the rows.
+    """
+    t0 = first_time(starts.where(F.col("ensemble").between(1, 51)))
+    latest = t0.agg(F.max(F.col("t0") - F.col("cycle"))).first()[0]
+    end = F.col("cycle") + F.lit(latest).cast("interval day to second") + F.expr("INTERVAL 1 DAY")
+    return clean.where(F.coalesce(F.col("time") < end, F.lit(True)))
+
+
 RECORD_KEYS = ("vpu", "year", "rivid")
 
 

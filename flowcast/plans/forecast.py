@@ -15,8 +15,9 @@ from ..sources.members import clean_member_rows, counted_files, gathered_by_reac
 from ..sources.tables import read_table
 
 
-def clean_members(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_member_rows(read_table(spark, folder, "member_flow"))
+def clean_members(spark: SparkSession, folder: str, *how) -> DataFrame:
+    """Clean rows of the member table; ``how`` are further arguments of ``clean_member_rows``."""
+    return clean_member_rows(read_table(spark, folder, "member_flow"), *how)
 
 
 def ensemble_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +177,16 @@ def warning_changes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_verification_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Errors of past forecasts against the later record, by VPU and days ahead."""
-    clean = clean_members(spark, folder)
-    return skill.forecast_verification(clean, cut_lineage(ensemble.ensemble_mean(clean)))
+    """Errors of past forecasts against the later record, by VPU and days ahead.
+
+    The record needs the means of first days only, so these are all that is
+    shuffled for it. The other rows are gathered by the keys on which they
+    meet the record, which spares a shuffle of all forecasts for that join.
+    """
+    files = counted_files(read_table(spark, folder, "member_flow"), F.min("time").alias("time"))
+    clean = clean_members(spark, folder, files, ("vpu", "rivid", "time"))
+    first_days = record.first_day_members(clean, files)
+    return skill.forecast_verification(clean, cut_lineage(ensemble.ensemble_mean(first_days)))
 
 
 def warning_hydrographs_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

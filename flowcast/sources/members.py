@@ -8,6 +8,8 @@ the latest delivery of every (cycle, vpu, member, reach, time).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ..functions.numeric import nan_to_null
 from ..session import cut_lineage
 
 KEY = ("cycle", "vpu", "ensemble", "rivid", "time")
+BY_REACH = ("cycle", "vpu", "rivid")
 TASK_ROWS = 1 << 19
 DIRECT_PARTITIONS = 200  # up to this number, a shuffle writes rows straight to files (spark.shuffle.sort.bypassMergeThreshold)
 CLEAN_COLUMNS = ("cycle", "vpu", "ensemble", "rivid", "time", "qout", "landed_at")
@@ -115,8 +118,8 @@ def latest_delivery(rows: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS)
 
 
-def gathered_by_reach(parsed: DataFrame, member_flow: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Parsed rows of ``member_flow`` with those of a cycle and reach in one partition, of about ``TASK_ROWS`` rows at most.
+def gathered_by_reach(parsed: DataFrame, member_flow: DataFrame, files: DataFrame | None = None, keys: Sequence[str] = BY_REACH) -> DataFrame:
+    """Parsed rows of ``member_flow`` with those of a cycle and reach, or of other ``keys``, in one partition of about ``TASK_ROWS`` rows at most.
 
     The aggregations that follow hold the rows of a partition in memory, so
     a larger table gets more partitions. Counting reads only file footers,
@@ -126,7 +129,6 @@ def gathered_by_reach(parsed: DataFrame, member_flow: DataFrame, files: DataFram
     large table is therefore dealt over fewer partitions first, which needs
     no such memory, and from there over the final ones.
     """
-    keys = ["cycle", "vpu", "rivid"]
     n_rows = member_flow.count() if files is None else files.agg(F.sum("n_rows")).first()[0] or 0
     needed = n_rows // TASK_ROWS + 1
     if needed == 1:
@@ -134,11 +136,15 @@ def gathered_by_reach(parsed: DataFrame, member_flow: DataFrame, files: DataFram
     if needed > DIRECT_PARTITIONS:
         # The projection stands between the two shuffles because Spark would merge them into one.
         parsed = parsed.repartition(DIRECT_PARTITIONS, *keys).withColumn("qout", nan_to_null("qout"))
+    least = parsed.sparkSession.sparkContext.defaultParallelism
+    if keys != BY_REACH:
+        # A join shuffles rows again that have fewer partitions than Spark's own shuffles.
+        least = max(least, min(int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions")), DIRECT_PARTITIONS))
     # A given number of partitions: adaptive execution would merge others into one large one for each core.
-    return parsed.repartition(max(needed, parsed.sparkSession.sparkContext.defaultParallelism), *keys)
+    return parsed.repartition(max(needed, least), *keys)
 
 
-def clean_member_rows(member_flow: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def clean_member_rows(member_flow: DataFrame, files: DataFrame | None = None, keys: Sequence[str] = BY_REACH) -> DataFrame:
     """One row per (cycle, vpu, ensemble, rivid, time): the latest delivery wins.
 
     Among rows with the latest ``landed_at`` identical rows count once and the
@@ -151,8 +157,9 @@ def clean_member_rows(member_flow: DataFrame, files: DataFrame | None = None) ->
     again. A reach holds at most 6,360 rows of a cycle, while a VPU can hold a
     large share of all rows, so no region or long history ends in one task.
     With the ``counted_files`` of the rows, nothing else reads them before.
+    Other ``keys``, some of ``KEY``, suit rows that are joined on these next.
     """
-    return latest_delivery(gathered_by_reach(parsed_member_rows(member_flow, files), member_flow, files))
+    return latest_delivery(gathered_by_reach(parsed_member_rows(member_flow, files), member_flow, files, keys))
 
 
 def parsed_member_rows(member_flow: DataFrame, files: DataFrame | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 import datetime as dt
 import math
 import random
+import re
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowcast import sinks
 from flowcast.operators import catchments, exports, skill, thresholds
@@ -61,6 +63,42 @@ def test_forecasts_are_scored_from_the_second_day(spark):
     assert (r.vpu, r.lead_day, r.n_cases, r.bias, r.rmse, r.crps) == pytest.approx((7, 2, 1, -1.0, 1.0, crps))
 
 
+def test_record_needs_only_the_first_days_of_the_members(spark):
+    """Folders that begin at, after and without their own times; member 52 begins earlier and has no part in the mean."""
+    at = lambda day, h: DAY + dt.timedelta(days=day, hours=h)
+    flows = [(at(0, 0), 1, m, at(0, h), float(h + m)) for m in (1, 2, 52) for h in range(0, 240, 3)]
+    flows += [(at(1, 0), 1, 1, at(1, h), None if h == 9 else 1.0) for h in range(6, 240, 3)] + [(at(1, 0), 1, 52, at(1, 0), 5.0)]
+    flows += [(at(1, 0), 1, 2, None, 3.0), (at(2, 0), 2, 52, at(2, 0), 5.0)]
+    clean = spark.createDataFrame([(c, v, m, 1, t, q) for c, v, m, t, q in flows], "cycle timestamp_ntz, vpu int, ensemble int, rivid long, time timestamp_ntz, qout double")
+    from flowcast.operators import record
+    from flowcast.operators.ensemble import ensemble_mean
+
+    found = record.first_day_members(clean, clean.groupBy("cycle", "vpu", "ensemble").agg(F.min("time").alias("time")))
+    values = [sorted(map(tuple, record.record_contributions(ensemble_mean(rows)).where("time IS NOT NULL").collect())) for rows in (clean, found)]
+    assert values[0] == values[1] and len(values[0]) == 8 + 7
+    assert found.count() < clean.count() / 4
+    nothing = clean.where("ensemble = 52")
+    assert ensemble_mean(record.first_day_members(nothing, nothing)).count() == 0
+
+
+def test_forecasts_meet_the_record_where_they_are(spark, sf_small, monkeypatch):
+    from flowcast.plans import forecast
+    from flowcast.sources import members
+
+    monkeypatch.setattr(members, "TASK_ROWS", 5000)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        forecasts = forecast.forecast_verification_job(spark, sf_small)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        plan = forecasts.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert re.search(r"SortMergeJoin \[vpu", plan)
+    assert not re.search(r"Exchange .*\n.*ObjectHashAggregate", plan)
+
+
 def upstream_by_search(down):
     """For each reach the set of itself and all reaches upstream, its outlet and the steps to it."""
     above = {r: {r} for r in down}
